@@ -317,8 +317,9 @@ def fraud_number_activity(calls: DataFrame, fraud_numbers: DataFrame) -> DataFra
         F.min("btime").alias("first_btime"), F.max("btime").alias("last_btime"),
         F.sum("answerdur").alias("total_answerdur"))
     zero = F.lit(0).cast("long")
-    return listed.join(acts, listed["phonenum"].eqNullSafe(acts["phonenum"]), "left").select(
-        listed["phonenum"], F.coalesce("call_count", zero).alias("call_count"),
+    acts = acts.withColumnRenamed("phonenum", "_p")
+    return listed.join(acts, F.col("phonenum").eqNullSafe(F.col("_p")), "left").select(
+        "phonenum", F.coalesce("call_count", zero).alias("call_count"),
         F.coalesce("calls_out", zero).alias("calls_out"), F.coalesce("calls_in", zero).alias("calls_in"),
         "first_btime", "last_btime", "total_answerdur")
 

@@ -189,3 +189,34 @@ def domain_list_quality(domains: DataFrame) -> DataFrame:
     ]
     issues = F.array_sort(F.array_compact(F.array(*[F.when(c, F.lit(name)) for name, c in checks])))
     return counted.select("domain", "copies", issues.alias("issues")).where(F.size("issues") > 0)
+
+
+def run_url_whitelist_backfill(http_log: DataFrame, domains: DataFrame, output_root: str) -> DataFrame:
+    """Filter every hourly slot of the log and write one folder ``yyyyMMdd-HH`` per slot.
+
+    All slots are computed and written by one job; each slot folder is replaced on its own.
+    """
+    from sluice.sources.sinks import write_folders
+
+    result = url_whitelist_filter(http_log, domains)
+    lines = result.where(F.col("url").isNotNull()).select("date", "hour", F.col("url").alias("value"))
+    write_folders(lines, output_root, ["date", "hour"], "text")
+    return result
+
+
+def publish_slot_results(spark: SparkSession, results_root: str, publish_root: str) -> DataFrame:
+    """Hand every written slot to a downstream consumer.
+
+    The lines of all slot folders under ``results_root`` are copied, in one job, to
+    ``publish_root/lines/slot=yyyyMMdd-HH``, and a JSON manifest with each slot's line count
+    and location is written to ``publish_root/manifest`` last, so a consumer that waits for
+    the manifest never sees a half-copied slot. Returns the manifest.
+    """
+    lines = spark.read.text(f"{results_root.rstrip('/')}/*").withColumn(
+        "slot", F.regexp_extract(F.col("_metadata.file_path"), r"/([0-9]{8}-[0-9]{2})/[^/]*$", 1))
+    lines.write.mode("overwrite").partitionBy("slot").text(f"{publish_root}/lines")
+    published = spark.read.text(f"{publish_root}/lines")
+    manifest = published.groupBy("slot").agg(F.count(F.lit(1)).alias("lines")).withColumn(
+        "path", F.concat(F.lit(f"{publish_root}/lines/slot="), F.col("slot")))
+    manifest.repartition(1).write.mode("overwrite").json(f"{publish_root}/manifest")
+    return spark.read.schema("slot string, lines long, path string").json(f"{publish_root}/manifest")

@@ -71,3 +71,58 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     from sluice.session import checkpoint_dir
 
     return f"{checkpoint_dir(spark).rstrip('/')}/sluice-work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def _fs(spark: SparkSession, path: str):
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
+
+
+def list_folders(spark: SparkSession, root: str) -> list[str]:
+    """Names of the visible sub-folders of ``root`` (none when it does not exist)."""
+    fs, path = _fs(spark, root)
+    if not fs.exists(path):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(path)
+                  if s.isDirectory() and not s.getPath().getName().startswith(("_", ".")))
+
+
+def write_folders(df: DataFrame, root: str, keys: list[str], fmt: str, name=None) -> list[str]:
+    """Write ``df`` as one folder per distinct ``keys`` value under ``root``, in one job.
+
+    Rows are written once with ``partitionBy`` into a hidden staging folder of this run,
+    then each partition folder becomes ``root/<name(values)>`` (by default the values
+    joined with ``-``): renamed into place when new, else copied over the old folder with
+    Spark's overwrite mode. Folders of other keys are left untouched. ``fmt`` is ``text``
+    or ``json``. Returns the folder names written.
+    """
+    spark = df.sparkSession
+    name = name or (lambda values: "-".join(values))
+    staging = f"{root.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
+    writer = df.repartition(*keys).write.mode("overwrite").partitionBy(*keys)
+    if fmt == "json":
+        writer = writer.option("ignoreNullFields", "true")
+    getattr(writer, fmt)(staging)
+    written = []
+    fs, _ = _fs(spark, root)
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path
+
+    def walk(prefix: str, values: list[str], depth: int) -> None:
+        if depth == len(keys):
+            target = slot_path(root, name(values))
+            if fs.exists(jvm_path(target)):
+                reader = spark.read.format(fmt)
+                if fmt == "json":
+                    reader = reader.schema(df.drop(*keys).schema)
+                getattr(reader.load(prefix).write.mode("overwrite"), fmt)(target)
+            else:
+                fs.rename(jvm_path(prefix), jvm_path(target))
+            written.append(name(values))
+            return
+        for sub in list_folders(spark, prefix):
+            if "=" in sub:
+                walk(f"{prefix}/{sub}", values + [sub.split("=", 1)[1]], depth + 1)
+
+    walk(staging, [], 0)
+    fs.delete(jvm_path(staging), True)
+    return written
