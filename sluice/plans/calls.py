@@ -292,10 +292,14 @@ def phone_index_conflicts(phone_index: DataFrame) -> DataFrame:
 
 
 def home_index_consistency(home_index: DataFrame, phone_index: DataFrame, home: str = "河南") -> DataFrame:
-    """Blocks on which the home-province list and the general index disagree."""
-    h = home_index.select("section").distinct()
-    p = phone_index.select("section").distinct()
-    ph = phone_index.where(F.col("province") == F.lit(home)).select("section").distinct()
+    """Blocks on which the home-province list and the general index disagree.
+
+    A NULL section names no block and is left out of every comparison.
+    """
+    blocks = F.col("section").isNotNull()
+    h = home_index.where(blocks).select("section").distinct()
+    p = phone_index.where(blocks).select("section").distinct()
+    ph = phone_index.where(blocks & (F.col("province") == F.lit(home))).select("section").distinct()
     not_in_p = h.join(p, "section", "left_anti").withColumn("issue", F.lit("not_in_phone_index"))
     other = (h.join(p, "section", "left_semi").join(ph, "section", "left_anti")
              .withColumn("issue", F.lit("other_province")))
@@ -376,3 +380,238 @@ def validate_calls(calls: DataFrame) -> DataFrame:
     reason = (F.when(blank("calling_number"), "no_caller").when(blank("called_number"), "no_callee")
               .when(F.col("btime").isNull(), "no_time").when(F.col("answerdur") < 0, "bad_duration"))
     return calls.withColumn("reason", reason)
+
+
+# Reference SQL (DuckDB) stating the results in plain form, used by the tests.
+
+def _sec(x: str) -> str:
+    """SQL for a number's block: first 7 of the last 11 characters, first L-4 when shorter."""
+    return (f"(CASE WHEN length({x}) >= 11 THEN substr({x}, length({x}) - 10, 7) "
+            f"ELSE substr({x}, 1, greatest(length({x}) - 4, 0)) END)")
+
+
+def _hour(ms: str) -> str:
+    return f"strftime(make_timestamp(ceil({ms} / 1000.0)::BIGINT * 1000000), '%Y-%m-%d-%H')"
+
+
+_HOME_ROWS = f"""
+WITH r AS (
+  SELECT 2 AS type, c.calling_number, c.called_number AS other FROM calls c JOIN home_index h
+    ON h.section = {_sec('c.calling_number')}
+  UNION ALL
+  SELECT 1, c.calling_number, c.calling_number FROM calls c JOIN home_index h ON h.section = {_sec('c.called_number')}
+), j AS (
+  SELECT p.province AS code, r.calling_number AS phone, r.type FROM r JOIN phone_index p ON p.section = {_sec('r.other')}
+)
+"""
+
+PROVINCE_CALL_COUNTS_SQL = _HOME_ROWS + """
+SELECT code, phone, type::INTEGER AS type, count(*)::BIGINT AS number, '2026-03-15 01:30:00' AS create_time
+FROM j GROUP BY code, phone, type
+"""
+
+PROVINCE_CALL_TOP_K_SQL = _HOME_ROWS + """
+SELECT code, phone, type, number, create_time FROM (
+  SELECT code, phone, type::INTEGER AS type, count(*)::BIGINT AS number, '2026-03-15 01:30:00' AS create_time,
+         row_number() OVER (PARTITION BY code, type ORDER BY count(*) DESC, phone NULLS FIRST) AS rk
+  FROM j GROUP BY code, phone, type
+) WHERE rk <= 50
+"""
+
+PROVINCE_DIRECTION_TOTALS_SQL = _HOME_ROWS + """
+SELECT code, type::INTEGER AS type, count(*)::BIGINT AS calls, count(DISTINCT phone)::BIGINT AS callers
+FROM j GROUP BY code, type
+"""
+
+HOME_CITY_CALL_VOLUME_SQL = f"""
+WITH r AS (
+  SELECT h.city, 2 AS type, c.answerdur FROM calls c JOIN home_index h ON h.section = {_sec('c.calling_number')}
+  UNION ALL
+  SELECT h.city, 1, c.answerdur FROM calls c JOIN home_index h ON h.section = {_sec('c.called_number')}
+)
+SELECT city, type::INTEGER AS type, count(*)::BIGINT AS calls,
+       sum(CASE WHEN answerdur > 0 THEN 1 ELSE 0 END)::BIGINT AS answered,
+       sum(CASE WHEN answerdur > 0 THEN answerdur ELSE 0 END)::BIGINT AS talk_ms
+FROM r GROUP BY city, type
+"""
+
+_BOTH_ENDS = f"""
+WITH j AS (
+  SELECT c.*, a.province AS calling_province, a.city AS calling_city, a.operator AS calling_operator,
+         b.province AS called_province, b.city AS called_city, b.operator AS called_operator
+  FROM calls c JOIN phone_index a ON a.section = {_sec('c.calling_number')}
+               JOIN phone_index b ON b.section = {_sec('c.called_number')}
+)
+"""
+
+CALLS_WITH_PLACES_SQL = _BOTH_ENDS + "SELECT * FROM j"
+
+PROVINCE_PAIR_TRAFFIC_SQL = _BOTH_ENDS + """
+SELECT calling_province, called_province, count(*)::BIGINT AS calls, sum(answerdur)::BIGINT AS total_answerdur
+FROM j GROUP BY calling_province, called_province
+"""
+
+OPERATOR_PAIR_TRAFFIC_SQL = _BOTH_ENDS + """
+SELECT calling_operator, called_operator, count(*)::BIGINT AS calls,
+       sum(CASE WHEN answerdur > 0 THEN 1 ELSE 0 END)::BIGINT AS answered, sum(answerdur)::BIGINT AS total_answerdur
+FROM j GROUP BY calling_operator, called_operator
+"""
+
+_CALLER_END = f"""
+WITH j AS (SELECT c.*, p.province, p.operator FROM calls c JOIN phone_index p ON p.section = {_sec('c.calling_number')})
+"""
+
+DURATION_BUCKETS_BY_PROVINCE_SQL = _CALLER_END + """
+SELECT province, count(*)::BIGINT AS calls,
+  sum(CASE WHEN answerdur IS NULL THEN 1 ELSE 0 END)::BIGINT AS unanswered,
+  sum(CASE WHEN ceil(answerdur / 1000.0) <= 60 THEN 1 ELSE 0 END)::BIGINT AS upto_60,
+  sum(CASE WHEN ceil(answerdur / 1000.0) > 60 AND ceil(answerdur / 1000.0) <= 300 THEN 1 ELSE 0 END)::BIGINT
+    AS upto_300,
+  sum(CASE WHEN ceil(answerdur / 1000.0) > 300 THEN 1 ELSE 0 END)::BIGINT AS over_300
+FROM j GROUP BY province
+"""
+
+ANSWER_RATE_BY_OPERATOR_SQL = _CALLER_END + """
+SELECT operator, count(*)::BIGINT AS calls, sum(CASE WHEN answerdur > 0 THEN 1 ELSE 0 END)::BIGINT AS answered,
+       sum(CASE WHEN answerdur > 0 THEN 1 ELSE 0 END) / count(*)::DOUBLE AS answer_rate
+FROM j GROUP BY operator
+"""
+
+CALL_VOLUME_BY_HOUR_SQL = f"""
+SELECT {_hour('btime')} AS time_stamp, count(*)::BIGINT AS calls,
+       sum(CASE WHEN answerdur > 0 THEN 1 ELSE 0 END)::BIGINT AS answered, sum(answerdur)::BIGINT AS total_answerdur
+FROM calls GROUP BY 1
+"""
+
+NUMBER_CALL_DEGREES_SQL = """
+WITH o AS (SELECT calling_number AS number, count(*) AS out_count FROM calls
+           WHERE calling_number IS NOT NULL GROUP BY 1),
+i AS (SELECT called_number AS number, count(*) AS in_count FROM calls GROUP BY 1)
+SELECT o.number, o.out_count::BIGINT AS out_count, coalesce(i.in_count, 0)::BIGINT AS in_count,
+       ceil(greatest(coalesce(i.in_count, 0), 1) / o.out_count::DOUBLE)::BIGINT AS in_div_out,
+       (o.out_count + greatest(coalesce(i.in_count, 0), 1))::BIGINT AS day_count
+FROM o LEFT JOIN i ON o.number = i.number
+"""
+
+INTERNATIONAL_CALLS_SQL = """
+SELECT * FROM calls WHERE starts_with(calling_number, '00') OR starts_with(called_number, '00')
+"""
+
+DIAL_CODE_CALL_COUNTS_SQL = """
+WITH e AS (
+  SELECT calling_number AS e, answerdur FROM calls WHERE starts_with(calling_number, '00')
+  UNION ALL
+  SELECT called_number, answerdur FROM calls WHERE starts_with(called_number, '00')
+), m AS (
+  SELECT d.code, e.answerdur FROM e JOIN dial_codes d
+    ON d.code = substr(e.e, 3, 1) OR d.code = substr(e.e, 3, 2) OR d.code = substr(e.e, 3, 3)
+    OR d.code = substr(e.e, 3, 4)
+)
+SELECT code, count(*)::BIGINT AS matches, sum(answerdur)::BIGINT AS total_answerdur FROM m GROUP BY code
+"""
+
+TOP_CALLERS_SQL = """
+SELECT calling_number, count(*)::BIGINT AS call_count FROM calls WHERE calling_number IS NOT NULL
+GROUP BY 1 ORDER BY call_count DESC, calling_number LIMIT 100
+"""
+
+CALLS_DEDUP_SQL = """
+SELECT calling_number, called_number, btime, answerdur, count(*)::BIGINT AS copies FROM calls GROUP BY ALL
+"""
+
+CALL_RECORD_QUALITY_SQL = f"""
+SELECT count(*)::BIGINT AS rows,
+  sum(CASE WHEN calling_number IS NULL OR calling_number = '' THEN 1 ELSE 0 END)::BIGINT AS missing_calling,
+  sum(CASE WHEN called_number IS NULL OR called_number = '' THEN 1 ELSE 0 END)::BIGINT AS missing_called,
+  sum(CASE WHEN btime IS NULL THEN 1 ELSE 0 END)::BIGINT AS missing_btime,
+  sum(CASE WHEN answerdur < 0 THEN 1 ELSE 0 END)::BIGINT AS negative_answerdur,
+  sum(CASE WHEN calling_number = called_number THEN 1 ELSE 0 END)::BIGINT AS self_calls,
+  sum(CASE WHEN {_sec('calling_number')} IN (SELECT section FROM phone_index WHERE section IS NOT NULL)
+      THEN 0 ELSE 1 END)::BIGINT AS unindexed_calling,
+  (count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM calls)))::BIGINT AS repeated_rows
+FROM calls
+"""
+
+UNINDEXED_SECTIONS_SQL = """
+WITH s AS (
+  SELECT substr(calling_number, length(calling_number) - 10, 7) AS section, 1 AS c, 0 AS d FROM calls
+  WHERE length(calling_number) >= 11
+  UNION ALL
+  SELECT substr(called_number, length(called_number) - 10, 7), 0, 1 FROM calls WHERE length(called_number) >= 11
+)
+SELECT section, sum(c)::BIGINT AS as_caller, sum(d)::BIGINT AS as_callee FROM s
+WHERE section NOT IN (SELECT section FROM phone_index WHERE section IS NOT NULL) GROUP BY section
+"""
+
+PHONE_INDEX_CONFLICTS_SQL = """
+SELECT section, count(*)::BIGINT AS index_rows, count(DISTINCT [province, city, operator])::BIGINT AS distinct_entries
+FROM phone_index GROUP BY section HAVING count(*) > 1
+"""
+
+HOME_INDEX_CONSISTENCY_SQL = """
+WITH h AS (SELECT DISTINCT section FROM home_index), p AS (SELECT DISTINCT section FROM phone_index),
+ph AS (SELECT DISTINCT section FROM phone_index WHERE province = '河南')
+SELECT section, 'not_in_phone_index' AS issue FROM h WHERE section NOT IN (SELECT section FROM p WHERE section IS NOT NULL)
+  AND section IS NOT NULL
+UNION ALL
+SELECT section, 'other_province' FROM h WHERE section IN (SELECT section FROM p)
+  AND section NOT IN (SELECT section FROM ph WHERE section IS NOT NULL)
+UNION ALL
+SELECT section, 'missing_from_home_index' FROM ph WHERE section NOT IN (SELECT section FROM h WHERE section IS NOT NULL)
+"""
+
+CALLS_VALIDATED_LOAD_SQL = """
+SELECT * FROM calls
+WHERE NOT (calling_number IS NULL OR trim(calling_number, ' ' || chr(9) || chr(10) || chr(13)) = '')
+  AND NOT (called_number IS NULL OR trim(called_number, ' ' || chr(9) || chr(10) || chr(13)) = '')
+  AND btime IS NOT NULL AND (answerdur IS NULL OR answerdur >= 0)
+"""
+
+FRAUD_NUMBER_ACTIVITY_SQL = """
+WITH f AS (SELECT DISTINCT phonenum FROM fraud_numbers),
+m AS (
+  SELECT f.phonenum, c.* FROM f JOIN calls c ON right(c.calling_number, 11) = f.phonenum
+                                            OR right(c.called_number, 11) = f.phonenum
+)
+SELECT f.phonenum, count(m.phonenum)::BIGINT AS call_count,
+  sum(CASE WHEN right(m.calling_number, 11) = m.phonenum THEN 1 ELSE 0 END)::BIGINT AS calls_out,
+  sum(CASE WHEN right(m.called_number, 11) = m.phonenum THEN 1 ELSE 0 END)::BIGINT AS calls_in,
+  min(m.btime) AS first_btime, max(m.btime) AS last_btime, sum(m.answerdur)::BIGINT AS total_answerdur
+FROM f LEFT JOIN m ON f.phonenum = m.phonenum GROUP BY f.phonenum
+"""
+
+CALLS_WITHOUT_LISTED_PARTIES_SQL = """
+SELECT DISTINCT * FROM calls
+WHERE (calling_number IS NULL OR calling_number NOT IN (SELECT phonenum FROM fraud_numbers WHERE phonenum IS NOT NULL))
+  AND (called_number IS NULL OR called_number NOT IN (SELECT phonenum FROM fraud_numbers WHERE phonenum IS NOT NULL))
+"""
+
+FRAUD_CONTACT_TOP_CALLERS_SQL = """
+WITH t AS (
+  SELECT calling_number, count(*) AS call_count FROM calls WHERE calling_number IS NOT NULL
+  GROUP BY 1 ORDER BY call_count DESC, calling_number LIMIT 100
+), c AS (
+  SELECT t.calling_number,
+    (SELECT count(*) FROM calls k JOIN fraud_numbers f ON k.called_number = f.phonenum
+      WHERE k.calling_number = t.calling_number)
+    + (SELECT count(*) FROM calls k JOIN fraud_numbers f ON k.calling_number = f.phonenum
+      WHERE k.called_number = t.calling_number) AS contact_count
+  FROM t
+)
+SELECT t.calling_number, t.call_count::BIGINT AS call_count, c.contact_count::BIGINT AS contact_count
+FROM t JOIN c USING (calling_number)
+ORDER BY contact_count DESC, call_count DESC, calling_number LIMIT 20
+"""
+
+FRAUD_LIST_QUALITY_SQL = """
+WITH c AS (SELECT phonenum, count(*)::BIGINT AS copies FROM fraud_numbers GROUP BY phonenum),
+f AS (
+  SELECT *, CASE WHEN regexp_full_match(phonenum, '[0-9]{11}') THEN 'plain'
+                 WHEN regexp_full_match(trim(phonenum, ' ' || chr(9) || chr(10) || chr(13)), '[0-9]{11}') THEN 'padded'
+                 WHEN regexp_full_match(phonenum, '86[0-9]{11}') THEN 'prefixed' ELSE 'other' END AS form
+  FROM c
+)
+SELECT phonenum, copies, form,
+       CASE WHEN form <> 'other' THEN right(trim(phonenum, ' ' || chr(9) || chr(10) || chr(13)), 11) END AS digits
+FROM f WHERE form <> 'plain' OR copies > 1
+"""

@@ -192,3 +192,80 @@ def run_history_merges(spark, daily: DataFrame, history_root: str) -> DataFrame:
     if history is None:
         return merge_candidate_history(None, stored, "")
     return history
+
+
+# Reference SQL (DuckDB) stating the results in plain form, used by the tests.
+
+def _sec(x: str) -> str:
+    return (f"(CASE WHEN length({x}) >= 11 THEN substr({x}, length({x}) - 10, 7) "
+            f"ELSE substr({x}, 1, greatest(length({x}) - 4, 0)) END)")
+
+
+def _candidates_sql(day_expr: str, find_time: str, where: str) -> str:
+    return f"""
+WITH c AS (SELECT *, {day_expr} AS d FROM calls WHERE {where}),
+e AS (
+  SELECT c.d, c.calling_number, c.called_number FROM c JOIN phone_index p ON p.section = {_sec('c.calling_number')}
+  UNION ALL
+  SELECT c.d, c.calling_number, c.called_number FROM c JOIN phone_index p ON p.section = {_sec('c.called_number')}
+),
+o AS (SELECT d, calling_number AS x, count(*) AS out_n FROM e GROUP BY d, calling_number),
+i AS (SELECT d, called_number AS x, count(*) AS in_n FROM e GROUP BY d, called_number),
+r AS (
+  SELECT o.d, o.x, ceil(coalesce(i.in_n, 1) / o.out_n::DOUBLE)::BIGINT AS in_div_out,
+         (o.out_n + coalesce(i.in_n, 1))::BIGINT AS day_count
+  FROM o LEFT JOIN i ON o.d = i.d AND o.x = i.x
+),
+k AS (
+  SELECT DISTINCT r.* FROM r, fraud_rules f
+  WHERE r.in_div_out <= ceil(f.in_dive_out / 100.0) AND r.day_count >= f.day_count
+)
+SELECT x AS sus_swindle_num, p.city AS phone_location, p.operator AS phone_provider,
+       in_div_out AS "inDivOut", day_count, {find_time} AS find_time
+FROM k JOIN phone_index p ON p.section = {_sec('k.x')}
+EXCEPT
+SELECT x, p.city, p.operator, in_div_out, day_count, {find_time}
+FROM k JOIN phone_index p ON p.section = {_sec('k.x')} JOIN fraud_numbers f ON f.phonenum = k.x
+"""
+
+
+FRAUD_CANDIDATES_SQL = _candidates_sql("1", "'20260316'", "true")
+FRAUD_CANDIDATES_DAILY_SQL = _candidates_sql("strftime(make_timestamp(btime * 1000), '%Y%m%d')", "d",
+                                             "btime IS NOT NULL")
+CANDIDATE_PREVIEW_SQL = ("SELECT * FROM (" + FRAUD_CANDIDATES_SQL + ") ORDER BY day_count DESC, "
+                         "sus_swindle_num NULLS FIRST, phone_location NULLS FIRST, phone_provider NULLS FIRST LIMIT 20")
+
+FRAUD_CANDIDATES_HISTORY_SQL = """
+WITH daily AS (SELECT DISTINCT sus_swindle_num, find_time, "inDivOut", day_count FROM (""" + \
+    FRAUD_CANDIDATES_DAILY_SQL + """))
+SELECT sus_swindle_num, min(find_time) AS first_day, max(find_time) AS last_day,
+       count(DISTINCT find_time)::BIGINT AS days_flagged,
+       arg_max("inDivOut", find_time) AS in_div_out, arg_max(day_count, find_time) AS day_count
+FROM daily GROUP BY sus_swindle_num
+"""
+
+FRAUD_PROFILE_SQL = f"""
+WITH m AS (
+  SELECT f.phonenum, c.* FROM calls c JOIN fraud_numbers f
+    ON right(c.calling_number, 11) = f.phonenum OR right(c.called_number, 11) = f.phonenum
+), j AS (
+  SELECT m.*, a.province AS cp, b.province AS dp FROM m
+    JOIN phone_index a ON a.section = {_sec('m.calling_number')}
+    JOIN phone_index b ON b.section = {_sec('m.called_number')}
+  WHERE a.province = '河南' OR b.province = '河南'
+)
+SELECT phonenum AS "swindle_Num",
+  strftime(make_timestamp(ceil(btime / 1000.0)::BIGINT * 1000000), '%Y-%m-%d-%H') AS "time_Stamp",
+  CASE WHEN cp = '河南' THEN dp ELSE cp END AS city,
+  count(*)::BIGINT AS call_city_count,
+  sum(CASE WHEN dp = '河南' THEN 1 ELSE 0 END)::BIGINT AS call_in_city_count,
+  sum(CASE WHEN cp = '河南' THEN 1 ELSE 0 END)::BIGINT AS call_out_city_count,
+  sum(answerdur)::BIGINT AS call_city_time,
+  sum(CASE WHEN dp = '河南' THEN answerdur ELSE 0 END)::BIGINT AS call_in_city_time,
+  sum(CASE WHEN cp = '河南' THEN answerdur ELSE 0 END)::BIGINT AS call_out_city_time,
+  sum(CASE WHEN ceil(answerdur / 1000.0) <= 60 THEN 1 ELSE 0 END)::BIGINT AS call_duration1,
+  sum(CASE WHEN ceil(answerdur / 1000.0) > 60 AND ceil(answerdur / 1000.0) <= 300 THEN 1 ELSE 0 END)::BIGINT
+    AS call_duration5,
+  sum(CASE WHEN ceil(answerdur / 1000.0) > 300 THEN 1 ELSE 0 END)::BIGINT AS call_duration5plus
+FROM j GROUP BY 1, 2, 3
+"""

@@ -220,3 +220,121 @@ def publish_slot_results(spark: SparkSession, results_root: str, publish_root: s
         "path", F.concat(F.lit(f"{publish_root}/lines/slot="), F.col("slot")))
     manifest.repartition(1).write.mode("overwrite").json(f"{publish_root}/manifest")
     return spark.read.schema("slot string, lines long, path string").json(f"{publish_root}/manifest")
+
+
+# Reference SQL (DuckDB) stating the results in plain form, used by the tests.
+
+_KEYS_SQL = """
+WITH k AS (
+  SELECT *, string_split(host, '.') AS lab,
+         CASE WHEN strpos(host, ':') > 0 THEN substr(host, 1, strpos(host, ':') - 1) ELSE host END AS hn
+  FROM http_log
+), keyed AS (
+  SELECT *,
+    CASE WHEN len(lab) >= 2 THEN right(hn, length(lab[len(lab)]) + length(lab[len(lab) - 1]) + 2) END AS key_2,
+    CASE WHEN len(lab) >= 3 THEN right(hn, length(lab[len(lab)]) + length(lab[len(lab) - 1])
+                                          + length(lab[len(lab) - 2]) + 3) END AS key_3,
+    dstip || chr(9) || host || chr(9) || 'http://' || host || url AS line
+  FROM k
+)
+"""
+
+URL_WHITELIST_FILTER_SQL = _KEYS_SQL + """
+SELECT line AS url FROM keyed WHERE date = '20260309' AND hour = '14'
+EXCEPT
+SELECT line FROM keyed WHERE date = '20260309' AND hour = '14'
+  AND (key_2 IN (SELECT domain FROM domains WHERE domain IS NOT NULL)
+       OR key_3 IN (SELECT domain FROM domains WHERE domain IS NOT NULL))
+"""
+
+URL_WHITELIST_FOR_TIME_SQL = URL_WHITELIST_FILTER_SQL.replace("'14'", "'23'")
+
+URL_WHITELIST_BACKFILL_SQL = _KEYS_SQL + """
+SELECT date, hour, line AS url FROM keyed
+EXCEPT
+SELECT date, hour, line FROM keyed
+WHERE key_2 IN (SELECT domain FROM domains WHERE domain IS NOT NULL)
+   OR key_3 IN (SELECT domain FROM domains WHERE domain IS NOT NULL)
+"""
+
+URL_WHITELIST_AUDIT_SQL = _KEYS_SQL + """
+SELECT DISTINCT line AS url, domain, 2 AS depth FROM keyed JOIN domains ON key_2 = domain
+WHERE date = '20260309' AND hour = '14'
+UNION
+SELECT DISTINCT line, domain, 3 FROM keyed JOIN domains ON key_3 = domain
+WHERE date = '20260309' AND hour = '14'
+"""
+
+URL_WHITELIST_FILTER_NORMALIZED_SQL = """
+WITH e AS (
+  SELECT DISTINCT CASE WHEN starts_with(lower(domain), '.') THEN substr(lower(domain), 2) ELSE lower(domain) END AS entry
+  FROM domains
+), s AS (
+  SELECT *, lower(CASE WHEN strpos(host, ':') > 0 THEN substr(host, 1, strpos(host, ':') - 1) ELSE host END) AS hn,
+         dstip || chr(9) || host || chr(9) || 'http://' || host || url AS line
+  FROM http_log WHERE date = '20260309' AND hour = '14'
+)
+SELECT line AS url FROM s
+EXCEPT
+SELECT line FROM s JOIN e ON e.entry <> '' AND (s.hn = e.entry OR ends_with(s.hn, '.' || e.entry))
+"""
+
+WHITELIST_COVERAGE_BY_SLOT_SQL = _KEYS_SQL + """
+, lines AS (SELECT DISTINCT date, hour, line FROM keyed),
+removed AS (
+  SELECT DISTINCT date, hour, line FROM keyed
+  WHERE key_2 IN (SELECT domain FROM domains WHERE domain IS NOT NULL)
+     OR key_3 IN (SELECT domain FROM domains WHERE domain IS NOT NULL)
+)
+SELECT l.date, l.hour, count(*)::BIGINT AS lines,
+       sum(CASE WHEN r.hour IS NULL THEN 1 ELSE 0 END)::BIGINT AS kept,
+       sum(CASE WHEN r.hour IS NULL THEN 0 ELSE 1 END)::BIGINT AS removed
+FROM lines l LEFT JOIN removed r
+  ON l.date = r.date AND l.hour = r.hour AND l.line IS NOT DISTINCT FROM r.line
+GROUP BY l.date, l.hour
+"""
+
+WHITELIST_HITS_BY_DOMAIN_SQL = _KEYS_SQL + """
+, d AS (SELECT DISTINCT domain FROM domains WHERE domain IS NOT NULL)
+SELECT d.domain, count(keyed.host)::BIGINT AS rows,
+       count(DISTINCT CASE WHEN keyed.host IS NOT NULL THEN [keyed.dstip, keyed.host, keyed.url] END)::BIGINT
+         AS distinct_requests
+FROM d LEFT JOIN keyed ON keyed.key_2 = d.domain OR keyed.key_3 = d.domain
+GROUP BY d.domain
+"""
+
+TOP_NON_WHITELISTED_HOSTS_PER_DAY_SQL = _KEYS_SQL + """
+, c AS (
+  SELECT date, host, count(*)::BIGINT AS requests FROM keyed
+  WHERE host IS NOT NULL
+    AND NOT coalesce(key_2 IN (SELECT domain FROM domains WHERE domain IS NOT NULL), false)
+    AND NOT coalesce(key_3 IN (SELECT domain FROM domains WHERE domain IS NOT NULL), false)
+  GROUP BY date, host
+)
+SELECT date, rank::INTEGER AS rank, host, requests FROM (
+  SELECT *, row_number() OVER (PARTITION BY date ORDER BY requests DESC, host) AS rank FROM c
+) WHERE rank <= 20
+"""
+
+HOST_SUFFIX_KEYS_SQL = _KEYS_SQL + """
+SELECT DISTINCT host, hn AS host_name, len(lab)::INTEGER AS labels, key_2, key_3 FROM keyed WHERE host IS NOT NULL
+"""
+
+DOMAIN_LIST_QUALITY_SQL = """
+WITH c AS (
+  SELECT domain, count(*)::BIGINT AS copies,
+         CASE WHEN starts_with(domain, '.') THEN substr(domain, 2) ELSE domain END AS bare
+  FROM domains GROUP BY domain
+), i AS (
+  SELECT domain, copies, list_sort(list_filter([
+    CASE WHEN copies > 1 THEN 'repeated' END,
+    CASE WHEN domain = '' THEN 'empty' END,
+    CASE WHEN regexp_matches(domain, '^\\s|\\s$') THEN 'blank' END,
+    CASE WHEN domain <> lower(domain) THEN 'upper' END,
+    CASE WHEN strpos(domain, '*') > 0 THEN 'wildcard' END,
+    CASE WHEN len(string_split(bare, '.')) < 2 THEN 'too_short' END,
+    CASE WHEN len(string_split(bare, '.')) > 3 THEN 'too_deep' END], lambda x: x IS NOT NULL)) AS issues
+  FROM c
+)
+SELECT * FROM i WHERE len(issues) > 0
+"""
