@@ -13,7 +13,7 @@ def _col(c) -> Column:
 
 
 def in_out_degree(edges: DataFrame, src: str, dst: str, weight: str | None = None,
-                  group: list[str] | None = None) -> DataFrame:
+                  group: list[str] | None = None, sources_only: bool = True) -> DataFrame:
     """Outgoing and incoming edge counts for every source node, in one shuffle.
 
     Each edge is emitted once for its source (``out``) and once for its target (``in``)
@@ -21,6 +21,7 @@ def in_out_degree(edges: DataFrame, src: str, dst: str, weight: str | None = Non
     large share of the edges costs one pre-combined row per map task. Only nodes with
     ``out > 0`` are returned (pure targets have no row), with columns
     ``node, out_count, in_count`` plus any ``group`` keys. NULL sources form no row.
+    ``sources_only=False`` keeps pure targets too, for partial counts merged later.
     """
     group = list(group or [])
     w = F.col(weight) if weight else F.lit(1).cast("long")
@@ -32,7 +33,7 @@ def in_out_degree(edges: DataFrame, src: str, dst: str, weight: str | None = Non
     deg = (ends.where(F.col("node").isNotNull())
            .groupBy(*group, "node")
            .agg(F.sum("o").alias("out_count"), F.sum("i").alias("in_count")))
-    return deg.where(F.col("out_count") > 0)
+    return deg.where(F.col("out_count") > 0) if sources_only else deg
 
 
 def ratio_and_total(out_count, in_count) -> tuple[Column, Column]:

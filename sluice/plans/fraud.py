@@ -49,6 +49,19 @@ def flag_candidates(calls: DataFrame, phone_index: DataFrame, fraud_rules: DataF
     group = list(group or [])
     weighted = call_weights(calls, phone_index)
     deg = in_out_degree(weighted, "calling_number", "called_number", weight="m", group=group)
+    return candidates_from_degrees(deg, phone_index, fraud_rules, fraud_numbers, group)
+
+
+def weighted_degrees(calls: DataFrame, phone_index: DataFrame, group: list[str]) -> DataFrame:
+    """Weighted out/in counts per (group, number), pure targets included, for merging later."""
+    return in_out_degree(call_weights(calls, phone_index), "calling_number", "called_number", weight="m",
+                         group=group, sources_only=False)
+
+
+def candidates_from_degrees(deg: DataFrame, phone_index: DataFrame, fraud_rules: DataFrame,
+                            fraud_numbers: DataFrame, group: list[str]) -> DataFrame:
+    """Apply the rules, the index lookup and the list exclusion to ``node, out_count, in_count``."""
+    deg = deg.where(F.col("out_count") > 0)
     ratio, total = ratio_and_total("out_count", "in_count")
     deg = deg.select(*group, F.col("node").alias("sus_swindle_num"), ratio.alias("inDivOut"),
                      total.alias("day_count"))
