@@ -90,7 +90,8 @@ def list_folders(spark: SparkSession, root: str) -> list[str]:
 def write_folders(df: DataFrame, root: str, keys: list[str], fmt: str, name=None) -> list[str]:
     """Write ``df`` as one folder per distinct ``keys`` value under ``root``, in one job.
 
-    Rows are written once with ``partitionBy`` into a hidden staging folder of this run,
+    Rows are range-partitioned on ``keys`` and written once with ``partitionBy`` into a
+    hidden staging folder of this run,
     then each partition folder becomes ``root/<name(values)>`` (by default the values
     joined with ``-``): renamed into place when new, else copied over the old folder with
     Spark's overwrite mode. Folders of other keys are left untouched. ``fmt`` is ``text``
@@ -99,7 +100,11 @@ def write_folders(df: DataFrame, root: str, keys: list[str], fmt: str, name=None
     spark = df.sparkSession
     name = name or (lambda values: "-".join(values))
     staging = f"{root.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
-    writer = df.repartition(*keys).write.mode("overwrite").partitionBy(*keys)
+    # Range partitioning on the keys (then the other columns) spreads a large slot over
+    # several tasks while each task still holds only a few slots, so no task has to write
+    # a hot slot alone and the number of files stays close to the number of tasks.
+    ranged = df.repartitionByRange(*keys, *[c for c in df.columns if c not in keys])
+    writer = ranged.write.mode("overwrite").partitionBy(*keys)
     if fmt == "json":
         writer = writer.option("ignoreNullFields", "true")
     getattr(writer, fmt)(staging)

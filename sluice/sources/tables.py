@@ -18,7 +18,7 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("calling_number", S), T.StructField("called_number", S),
         T.StructField("btime", T.LongType()), T.StructField("answerdur", T.LongType())]),
     "c_record": T.StructType([
-        T.StructField("id", T.LongType()), T.StructField("created", T.TimestampType()),
+        T.StructField("id", T.LongType()), T.StructField("created", T.TimestampNTZType()),
         T.StructField("kind", S), T.StructField("detail", S), T.StructField("level", T.IntegerType())]),
     "phone_index": T.StructType([T.StructField(c, S) for c in ("section", "province", "city", "operator")]),
     "home_index": T.StructType([T.StructField(c, S) for c in ("section", "city", "operator")]),
