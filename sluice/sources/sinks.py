@@ -91,11 +91,11 @@ def write_folders(df: DataFrame, root: str, keys: list[str], fmt: str, name=None
     """Write ``df`` as one folder per distinct ``keys`` value under ``root``, in one job.
 
     Rows are range-partitioned on ``keys`` and written once with ``partitionBy`` into a
-    hidden staging folder of this run,
-    then each partition folder becomes ``root/<name(values)>`` (by default the values
-    joined with ``-``): renamed into place when new, else copied over the old folder with
-    Spark's overwrite mode. Folders of other keys are left untouched. ``fmt`` is ``text``
-    or ``json``. Returns the folder names written.
+    hidden staging folder of this run, then each partition folder is renamed to
+    ``root/<name(values)>`` (by default the values joined with ``-``); an old folder of
+    that name is first moved aside into the staging folder, which is removed at the end.
+    Folders of other keys are left untouched. ``fmt`` is ``text`` or ``json``. Returns the
+    folder names written.
     """
     spark = df.sparkSession
     name = name or (lambda values: "-".join(values))
@@ -109,6 +109,7 @@ def write_folders(df: DataFrame, root: str, keys: list[str], fmt: str, name=None
         writer = writer.option("ignoreNullFields", "true")
     getattr(writer, fmt)(staging)
     written = []
+    replaced = f"{staging}/_replaced"
     fs, _ = _fs(spark, root)
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path
 
@@ -116,12 +117,11 @@ def write_folders(df: DataFrame, root: str, keys: list[str], fmt: str, name=None
         if depth == len(keys):
             target = slot_path(root, name(values))
             if fs.exists(jvm_path(target)):
-                reader = spark.read.format(fmt)
-                if fmt == "json":
-                    reader = reader.schema(df.drop(*keys).schema)
-                getattr(reader.load(prefix).write.mode("overwrite"), fmt)(target)
-            else:
-                fs.rename(jvm_path(prefix), jvm_path(target))
+                # Swap: the old folder moves into this run's staging folder (removed
+                # below with it) and the new one takes its place; no data is copied.
+                fs.mkdirs(jvm_path(replaced))
+                fs.rename(jvm_path(target), jvm_path(f"{replaced}/{name(values)}"))
+            fs.rename(jvm_path(prefix), jvm_path(target))
             written.append(name(values))
             return
         for sub in list_folders(spark, prefix):
