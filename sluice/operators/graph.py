@@ -33,17 +33,19 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     checkpoint_dir(nodes.sparkSession)
     e = edges.repartition("src").checkpoint()
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
+    no_label = F.lit(None).cast(labels.schema["label"].dataType)
     for _ in range(max_rounds):
-        offered = e.join(labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "label")
-        best = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
+        # The node's own row carries its old label along, so a change is seen without a join.
+        offered = (e.join(labels.withColumnRenamed("node", "src"), "src")
+                   .select(F.col("dst").alias("node"), "label", no_label.alias("old")))
+        own = labels.select("node", "label", F.col("label").alias("old"))
+        best = own.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old"))
         hop = best.select(F.col("node").alias("label"), F.col("label").alias("hop"))
-        jumped = best.join(hop, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label"))
-        jumped = jumped.checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+        jumped = (best.join(hop, "label", "left")
+                  .select("node", F.least("label", F.coalesce("hop", "label")).alias("label"), "old")
+                  .withColumn("changed", F.col("label") != F.col("old")).checkpoint())
+        labels = jumped.select("node", "label")
+        if jumped.where("changed").limit(1).count() == 0:
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
