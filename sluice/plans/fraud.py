@@ -148,6 +148,18 @@ def fraud_profile(calls: DataFrame, phone_index: DataFrame, fraud_numbers: DataF
     return fraud_profile_rows(calls, phone_index, fraud_numbers, home).groupBy(*PROFILE_KEYS).agg(*profile_measures())
 
 
+def fraud_profile_daily(calls: DataFrame, phone_index: DataFrame, fraud_numbers: DataFrame,
+                        home: str = "河南") -> DataFrame:
+    """The fraud profile per UTC day (``yyyy-MM-dd`` of the rounded-up start) instead of per hour.
+
+    Grouped straight from the weighted rows, so a day costs one aggregation, not a re-aggregation
+    of hourly results; the measures are the same nine sums.
+    """
+    rows = fraud_profile_rows(calls, phone_index, fraud_numbers, home)
+    return (rows.withColumn("day", F.substring("time_Stamp", 1, 10))
+            .groupBy("swindle_Num", "day", "city").agg(*profile_measures()))
+
+
 def fraud_candidates_history(daily: DataFrame) -> DataFrame:
     """History of flagged numbers from daily candidate lists (see :func:`merge_candidate_history`)."""
     per_day = daily.groupBy("sus_swindle_num", "find_time").agg(
@@ -282,3 +294,13 @@ SELECT phonenum AS "swindle_Num",
   sum(CASE WHEN ceil(answerdur / 1000.0) > 300 THEN 1 ELSE 0 END)::BIGINT AS call_duration5plus
 FROM j GROUP BY 1, 2, 3
 """
+
+FRAUD_PROFILE_DAILY_SQL = """
+SELECT "swindle_Num", left("time_Stamp", 10) AS day, city,
+  sum(call_city_count)::BIGINT AS call_city_count, sum(call_in_city_count)::BIGINT AS call_in_city_count,
+  sum(call_out_city_count)::BIGINT AS call_out_city_count, sum(call_city_time)::BIGINT AS call_city_time,
+  sum(call_in_city_time)::BIGINT AS call_in_city_time, sum(call_out_city_time)::BIGINT AS call_out_city_time,
+  sum(call_duration1)::BIGINT AS call_duration1, sum(call_duration5)::BIGINT AS call_duration5,
+  sum(call_duration5plus)::BIGINT AS call_duration5plus
+FROM (""" + FRAUD_PROFILE_SQL + """) GROUP BY 1, 2, 3
+"""

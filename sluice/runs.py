@@ -300,6 +300,11 @@ def fraud_profile(spark: SparkSession, root: str, home: str = HOME) -> DataFrame
     return fraud.fraud_profile(t.calls, t.phone_index, t.fraud_numbers, home)
 
 
+def fraud_profile_daily(spark: SparkSession, root: str, home: str = HOME) -> DataFrame:
+    t = Tables(spark, root)
+    return fraud.fraud_profile_daily(t.calls, t.phone_index, t.fraud_numbers, home)
+
+
 def fraud_candidates_history(spark: SparkSession, root: str, history_root: str | None = None) -> DataFrame:
     t = Tables(spark, root)
     daily = fraud.fraud_candidates_daily(t.calls, t.phone_index, t.fraud_rules, t.fraud_numbers)

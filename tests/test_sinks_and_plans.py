@@ -85,3 +85,9 @@ def test_plans_stay_in_the_jvm(spark, sf001, tmp_path, name):
         assert python_node not in plan, name
     if name != "fraud_candidates":
         assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan, name
+
+
+def test_top_k_limits_each_group_before_the_shuffle(spark, sf001):
+    # A hot day sends at most k rows per map task into the window's shuffle.
+    plan = _plan(runs.top_hosts_per_day(spark, sf001))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
