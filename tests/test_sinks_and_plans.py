@@ -72,7 +72,7 @@ def test_whitelist_slot_plan_prunes_and_pushes_down(spark, sf001, tmp_path):
 
 JOBS_WITHOUT_UDF = ["url_whitelist_filter", "listed_host_requests", "province_call_top_k", "fraud_candidates",
                     "fraud_profile", "calls_with_places", "number_call_degrees", "dial_code_call_counts",
-                    "host_daily_requests", "approx_heavy_callers"]
+                    "host_daily_requests", "fraud_profile_daily", "province_call_counts"]
 
 
 @pytest.mark.parametrize("name", JOBS_WITHOUT_UDF)
