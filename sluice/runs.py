@@ -36,6 +36,7 @@ def url_whitelist_filter(spark: SparkSession, root: str, date: str = SLOT_DATE,
 
 def url_whitelist_filter_normalized(spark: SparkSession, root: str, date: str = SLOT_DATE, hour: str = SLOT_HOUR,
                                     output_root: str | None = None) -> DataFrame:
+    """The slot filter with case-insensitive, port-free matching of whitelist entries at any depth."""
     t = Tables(spark, root)
     return whitelist.run_url_whitelist(t.http_log, t.domains, _out(spark, output_root, "url-whitelist-normalized"),
                                        date, hour, normalize=True)
@@ -60,6 +61,7 @@ def url_whitelist_audit(spark: SparkSession, root: str, date: str = SLOT_DATE, h
 
 def whitelist_result_publish(spark: SparkSession, root: str, output_root: str | None = None,
                              publish_root: str | None = None) -> DataFrame:
+    """Filter every slot, then hand all slot folders to a consumer; returns the manifest."""
     t = Tables(spark, root)
     out = _out(spark, output_root, "url-whitelist")
     whitelist.run_url_whitelist_backfill(t.http_log, t.domains, out)
@@ -144,6 +146,7 @@ def http_log_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def http_log_slot_load(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
+    """Load the request log into a date/hour partitioned table; returns rows per written partition."""
     from sluice.sources.tables import table_path as path_of
 
     return requests.load_http_log_slots(spark, path_of(root, "http_log"), _out(spark, table_path, "http-log-slots"))
@@ -253,6 +256,7 @@ def home_index_consistency(spark: SparkSession, root: str, home: str = HOME) ->
 
 
 def calls_validated_load(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+    """Load call records, sending unusable ones with their reason to a quarantine table."""
     from sluice.sources.loads import load_validated_calls
     from sluice.sources.tables import table_path as path_of
 
