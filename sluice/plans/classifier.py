@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.numbers import ceil_seconds, number_section, number_tail
 from sluice.operators.joins import small_side
+from sluice.sources.sinks import materialize
 
 FEATURES = ["log_out", "log_in", "log_callees", "answered_share", "short_share", "long_share",
             "mean_talk_s", "night_share", "callee_spread", "indexed"]
@@ -89,7 +90,10 @@ def fraud_number_classifier(calls: DataFrame, phone_index: DataFrame, fraud_numb
     Returns ``calling_number, out_calls, in_calls, label, held_out, score`` where
     ``score`` is the model's probability of the listed class.
     """
-    data = labelled_features(calls, phone_index, fraud_numbers).fillna(0.0, subset=FEATURES)
+    # The features aggregate the whole call table; they are computed once and reused by the
+    # label counts, the scaler, the model fit and the scoring.
+    data = materialize(labelled_features(calls, phone_index, fraud_numbers).fillna(0.0, subset=FEATURES),
+                       "number-features")
     held = F.col("bucket").isin(*test_buckets)
     model = train(data.where(~held))
     scored = model.transform(data)

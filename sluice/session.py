@@ -41,6 +41,8 @@ def local_session(app_name: str = "sluice", cores: int | str = "*", shuffle_part
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Checkpoint files of finished graph rounds are removed by Spark once unreferenced.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.driver.memory", os.environ.get("SLUICE_DRIVER_MEMORY", "16g"))
     )
     for key, value in (extra or {}).items():
