@@ -52,24 +52,49 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     return labels.withColumnRenamed("label", "component")
 
 
-def bfs_distances(seeds: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def bfs_distances(seeds: DataFrame, edges: DataFrame, max_rounds: int = 10_000, undirected: bool = True,
+                  consolidate_every: int = 32) -> DataFrame:
     """Least number of hops from any seed to every reachable node: ``node, distance``.
 
     Breadth-first search one level per round: the frontier is joined to the edge list
-    (partitioned by source once, so rounds reuse that layout), nodes already reached are
-    removed with an anti join, and the loop ends when the frontier is empty.
+    (partitioned by source once, so rounds reuse that layout) and the loop ends when the
+    frontier is empty. With ``undirected`` edges (both directions present) a neighbour of
+    level d-1 lies on level d-2, d-1 or d, so only the last two levels are removed and a
+    round costs the size of the frontier, not of everything reached. Otherwise every
+    reached node is removed. Each level is checkpointed; levels are gathered into one
+    checkpoint every ``consolidate_every`` rounds to keep the plan small.
     """
     checkpoint_dir(seeds.sparkSession)
     e = edges.repartition("src").checkpoint()
-    frontier = seeds.select("node").distinct().withColumn("distance", F.lit(0)).checkpoint()
-    reached = frontier
+    frontier = (seeds.select("node").where(F.col("node").isNotNull()).distinct()
+                .withColumn("distance", F.lit(0)).checkpoint())
+    done = None           # consolidated earlier levels
+    levels = [frontier]   # levels not yet consolidated, last one is the frontier
+    previous = None       # level before the frontier
     for depth in range(1, max_rounds + 1):
+        if undirected:
+            seen = frontier.select("node")
+            if previous is not None:
+                seen = seen.unionByName(previous.select("node"))
+        else:
+            seen = _union([done] + levels).select("node")
         nxt = (frontier.select(F.col("node").alias("src")).join(e, "src")
                .select(F.col("dst").alias("node")).distinct()
-               .join(reached.select("node"), "node", "left_anti")
+               .join(seen, "node", "left_anti")
                .withColumn("distance", F.lit(depth))).checkpoint()
         if nxt.limit(1).count() == 0:
             break
-        reached = reached.unionByName(nxt).checkpoint()
-        frontier = nxt
-    return reached.select("node", F.col("distance").cast("int"))
+        previous, frontier = frontier, nxt
+        levels.append(nxt)
+        if len(levels) >= consolidate_every:
+            done = _union([done] + levels).checkpoint()
+            levels = []
+    return _union([done] + levels).select("node", F.col("distance").cast("int"))
+
+
+def _union(frames: list) -> DataFrame:
+    present = [f for f in frames if f is not None]
+    out = present[0]
+    for f in present[1:]:
+        out = out.unionByName(f)
+    return out

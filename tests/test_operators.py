@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.hosts import suffix_key
 from sluice.operators.aggregates import first_per_group, in_out_degree
+from sluice.operators.graph import bfs_distances, undirected_edges
 from sluice.operators.joins import drop_listed, either_key_join, keep_listed
 from sluice.operators.ranking import top_k_per_group
 
@@ -111,3 +112,43 @@ def test_first_per_group_takes_one_rows_values(spark, rows):
         members = [(x, y) for gg, x, y in rows if gg == g]
         assert pair in members
         assert pair == min(members, key=lambda p: (order(p[0]), order(p[1])))
+
+
+def _bfs(adj: dict, seeds: set) -> dict:
+    dist = {s: 0 for s in seeds}
+    frontier = list(seeds)
+    while frontier:
+        nxt = []
+        for x in frontier:
+            for y in adj.get(x, ()):
+                if y not in dist:
+                    dist[y] = dist[x] + 1
+                    nxt.append(y)
+        frontier = nxt
+    return dist
+
+
+nodes = st.sampled_from(["a", "b", "c", "d", "e", "f", "g"])
+
+
+@SETTINGS
+@given(pairs=st.lists(st.tuples(nodes, nodes), max_size=14), seeds=st.sets(nodes, min_size=1, max_size=2),
+       undirected=st.booleans())
+def test_bfs_distances_match_python(spark, pairs, seeds, undirected):
+    raw = spark.createDataFrame(pairs, "a string, b string")
+    if undirected:
+        edges = undirected_edges(raw)
+        adj = {}
+        for x, y in pairs:
+            if x != y:
+                adj.setdefault(x, set()).add(y)
+                adj.setdefault(y, set()).add(x)
+    else:
+        edges = raw.select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct()
+        adj = {}
+        for x, y in pairs:
+            adj.setdefault(x, set()).add(y)
+    seed_df = spark.createDataFrame([(s,) for s in seeds], "node string")
+    got = {r.node: r.distance for r in bfs_distances(seed_df, edges, undirected=undirected,
+                                                     consolidate_every=2).collect()}
+    assert got == _bfs(adj, seeds)
