@@ -109,16 +109,18 @@ def url_whitelist_audit(http_log: DataFrame, domains: DataFrame, date: str, hour
 
 
 def run_url_whitelist(http_log: DataFrame, domains: DataFrame, output_root: str, date: str, hour: str,
-                      normalize: bool = False) -> DataFrame:
+                      normalize: bool = False, single_file: bool = True) -> DataFrame:
     """Compute one slot and replace its folder ``output_root/yyyyMMdd-HH`` with one text file.
 
     A run of the same slot still going in this application is cancelled first.
     Returns the computed lines (the NULL line, if any, is returned but never written).
+    ``single_file=False`` writes one part file per task instead, for slots too large for
+    one writer.
     """
     result = url_whitelist_filter(http_log, domains, date, hour, normalize)
     spark = result.sparkSession
     with exclusive_run(spark, f"url-whitelist-{date}-{hour}"):
-        write_text_lines(result, slot_path(output_root, slot_folder(date, hour)))
+        write_text_lines(result, slot_path(output_root, slot_folder(date, hour)), single_file=single_file)
     return result
 
 
