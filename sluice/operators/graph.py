@@ -22,21 +22,57 @@ def undirected_edges(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     return both.distinct()
 
 
+class _SplitEdges:
+    """Edges split by how many of them leave their source, so a hub never lands in one task.
+
+    A source with more than ``hot_fraction`` of all edges is hot; there are at most
+    ``1 / hot_fraction`` such sources (degrees sum to the edge count), which bounds the
+    broadcast of their values. Hot edges are spread by target and joined to the broadcast
+    hot values; the other edges stay partitioned by source and join the values by a
+    co-partitioned shuffle join.
+    """
+
+    def __init__(self, edges: DataFrame, hot_fraction: float = 0.001):
+        base = edges.repartition("src").checkpoint()
+        cut = max(int(base.count() * hot_fraction), 1)
+        # Degrees are counted on the source-partitioned copy, so this needs no shuffle.
+        hot = (base.groupBy("src").agg(F.count(F.lit(1)).alias("_deg")).where(F.col("_deg") > cut)
+               .select(F.col("src").alias("_hot")).checkpoint())
+        self.hot = hot if hot.limit(1).count() else None
+        if self.hot is None:
+            self.hot_edges, self.cold_edges = None, base
+            return
+        on_hot = F.col("src") == F.col("_hot")
+        self.hot_edges = base.join(F.broadcast(self.hot), on_hot, "left_semi").repartition("dst").checkpoint()
+        # An anti join with a broadcast side keeps the source partitioning of ``base``.
+        self.cold_edges = base.join(F.broadcast(self.hot), on_hot, "left_anti")
+
+    def join_sources(self, values: DataFrame) -> DataFrame:
+        """``values`` keyed by ``src`` joined to every edge leaving that source."""
+        cold = self.cold_edges.join(values, "src")
+        if self.hot is None:
+            return cold
+        hot_values = values.join(F.broadcast(self.hot), F.col("src") == F.col("_hot"), "left_semi")
+        return cold.unionByName(self.hot_edges.join(F.broadcast(hot_values), "src"))
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Label every node with the least node of its component: ``node, component``.
 
     Min-label propagation with pointer jumping: each round a node takes the least label
     among itself and its neighbours, then the label of its label. Labels only decrease,
     so the loop ends when a round changes no label. ``edges`` are undirected ``src, dst``
-    pairs (see :func:`undirected_edges`); ``nodes`` has a ``node`` column.
+    pairs (see :func:`undirected_edges`); ``nodes`` has a ``node`` column. Hub numbers
+    are joined through a bounded broadcast (see :class:`_SplitEdges`); the label join is
+    left to AQE's skew-join splitting, since a large component shares one label.
     """
     checkpoint_dir(nodes.sparkSession)
-    e = edges.repartition("src").checkpoint()
+    e = _SplitEdges(edges)
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
     no_label = F.lit(None).cast(labels.schema["label"].dataType)
     for _ in range(max_rounds):
         # The node's own row carries its old label along, so a change is seen without a join.
-        offered = (e.join(labels.withColumnRenamed("node", "src"), "src")
+        offered = (e.join_sources(labels.withColumnRenamed("node", "src"))
                    .select(F.col("dst").alias("node"), "label", no_label.alias("old")))
         own = labels.select("node", "label", F.col("label").alias("old"))
         best = own.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old"))
@@ -57,7 +93,7 @@ def bfs_distances(seeds: DataFrame, edges: DataFrame, max_rounds: int = 10_000,
     """Least number of hops from any seed to every reachable node: ``node, distance``.
 
     Breadth-first search one level per round: the frontier is joined to the edge list
-    (partitioned by source once, so rounds reuse that layout) and the loop ends when the
+    (split once into hub and other sources, see :class:`_SplitEdges`) and the loop ends when the
     frontier is empty. With ``undirected`` edges (both directions present) a neighbour of
     level d-1 lies on level d-2, d-1 or d, so only the last two levels are removed and a
     round costs the size of the frontier, not of everything reached. Otherwise every
@@ -65,7 +101,7 @@ def bfs_distances(seeds: DataFrame, edges: DataFrame, max_rounds: int = 10_000,
     checkpoint every ``consolidate_every`` rounds to keep the plan small.
     """
     checkpoint_dir(seeds.sparkSession)
-    e = edges.repartition("src").checkpoint()
+    e = _SplitEdges(edges)
     frontier = (seeds.select("node").where(F.col("node").isNotNull()).distinct()
                 .withColumn("distance", F.lit(0)).checkpoint())
     done = None           # consolidated earlier levels
@@ -78,7 +114,7 @@ def bfs_distances(seeds: DataFrame, edges: DataFrame, max_rounds: int = 10_000,
                 seen = seen.unionByName(previous.select("node"))
         else:
             seen = _union([done] + levels).select("node")
-        nxt = (frontier.select(F.col("node").alias("src")).join(e, "src")
+        nxt = (e.join_sources(frontier.select(F.col("node").alias("src")))
                .select(F.col("dst").alias("node")).distinct()
                .join(seen, "node", "left_anti")
                .withColumn("distance", F.lit(depth))).checkpoint()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.hosts import suffix_key
 from sluice.operators.aggregates import first_per_group, in_out_degree
-from sluice.operators.graph import bfs_distances, undirected_edges
+from sluice.operators.graph import bfs_distances, connected_components, undirected_edges
 from sluice.operators.joins import drop_listed, either_key_join, keep_listed
 from sluice.operators.ranking import top_k_per_group
 
@@ -152,3 +152,16 @@ def test_bfs_distances_match_python(spark, pairs, seeds, undirected):
     got = {r.node: r.distance for r in bfs_distances(seed_df, edges, undirected=undirected,
                                                      consolidate_every=2).collect()}
     assert got == _bfs(adj, seeds)
+
+
+def test_graph_operators_with_a_hub(spark):
+    # Made-up graph: a hub linked to 60 leaves (most of the edges) and a separate chain x0-x1-...-x5.
+    pairs = [("hub", f"leaf{i:02d}") for i in range(60)] + [(f"x{i}", f"x{i + 1}") for i in range(5)]
+    edges = undirected_edges(spark.createDataFrame(pairs, "a string, b string"))
+    nodes = edges.select(F.col("src").alias("node")).distinct()
+    labels = {r.node: r.component for r in connected_components(nodes, edges).collect()}
+    assert {labels[f"leaf{i:02d}"] for i in range(60)} == {"hub"} and labels["hub"] == "hub"
+    assert {labels[f"x{i}"] for i in range(6)} == {"x0"}
+    seeds = spark.createDataFrame([("leaf00",), ("x5",)], "node string")
+    dist = {r.node: r.distance for r in bfs_distances(seeds, edges).collect()}
+    assert dist["hub"] == 1 and dist["leaf07"] == 2 and dist["x0"] == 5 and len(dist) == 67
