@@ -117,6 +117,11 @@ def listed_host_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     return requests.listed_host_daily_counts(t.http_log, t.listed_hosts)
 
 
+def listed_host_new_paths(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return requests.listed_host_new_paths(t.http_log, t.listed_hosts)
+
+
 def slot_distinct_requests(spark: SparkSession, root: str) -> DataFrame:
     return requests.slot_distinct_requests(Tables(spark, root).http_log)
 
