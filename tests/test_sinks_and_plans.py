@@ -91,3 +91,25 @@ def test_top_k_limits_each_group_before_the_shuffle(spark, sf001):
     # A hot day sends at most k rows per map task into the window's shuffle.
     plan = _plan(runs.top_hosts_per_day(spark, sf001))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def _simple_plan(df) -> str:
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    return buf.getvalue()
+
+
+FACT_SCANS = {"url_whitelist_filter": "http_log", "url_whitelist_backfill": "http_log",
+              "listed_host_requests": "http_log", "host_daily_requests": "http_log",
+              "province_call_top_k": "calls", "fraud_candidates": "calls", "fraud_profile": "calls",
+              "fraud_candidates_daily": "calls", "number_call_degrees": "calls", "calls_with_places": "calls"}
+
+
+@pytest.mark.parametrize("name", sorted(FACT_SCANS))
+def test_fact_table_is_scanned_once(spark, sf001, tmp_path, name):
+    fn = getattr(runs, name)
+    kwargs = {"output_root": str(tmp_path)} if "output_root" in fn.__code__.co_varnames else {}
+    plan = _simple_plan(fn(spark, sf001, **kwargs))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and f"/{FACT_SCANS[name]}.parquet" in line]
+    assert len(scans) == 1, (name, scans)
