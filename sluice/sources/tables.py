@@ -44,6 +44,18 @@ def load(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def register_views(spark: SparkSession, root: str, names: list[str] | None = None) -> list[str]:
+    """Register each table under ``root`` as a temporary view of its name, with its declared schema.
+
+    Lets the jobs' inputs be queried with ``spark.sql``; the views read lazily, so filters
+    and column choices of a query still reach the Parquet scan. Returns the view names.
+    """
+    names = list(names or SCHEMAS)
+    for name in names:
+        load(spark, root, name).createOrReplaceTempView(name)
+    return names
+
+
 class Tables:
     """Lazy accessor for the tables under one folder: ``Tables(spark, root).calls``."""
 
