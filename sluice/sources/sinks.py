@@ -123,6 +123,7 @@ def write_folders(df: DataFrame, root: str, keys: list[str], fmt: str, name=None
     replaced = f"{staging}/_replaced"
     fs, _ = _fs(spark, root)
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path
+    unescape = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
 
     def walk(prefix: str, values: list[str], depth: int) -> None:
         if depth == len(keys):
@@ -137,7 +138,9 @@ def write_folders(df: DataFrame, root: str, keys: list[str], fmt: str, name=None
             return
         for sub in list_folders(spark, prefix):
             if "=" in sub:
-                walk(f"{prefix}/{sub}", values + [sub.split("=", 1)[1]], depth + 1)
+                # partitionBy escapes characters such as ':' and '/' in folder names.
+                value = unescape(sub.split("=", 1)[1])
+                walk(f"{prefix}/{sub}", values + [value], depth + 1)
 
     walk(staging, [], 0)
     fs.delete(jvm_path(staging), True)

@@ -62,6 +62,13 @@ def test_write_folders_replaces_only_written_keys(spark, tmp_path):
     assert list_folders(spark, root) == ["d1", "d2"]
 
 
+def test_write_folders_names_folders_by_raw_values(spark, tmp_path):
+    root = str(tmp_path / "keys")
+    df = spark.createDataFrame([("a:b", "x"), ("c d", "y")], "key string, value string")
+    assert sorted(write_folders(df, root, ["key"], "text")) == ["a:b", "c d"]
+    assert [r.value for r in spark.read.text(f"{root}/a:b").collect()] == ["x"]
+
+
 def test_whitelist_slot_plan_prunes_and_pushes_down(spark, sf001, tmp_path):
     plan = _plan(runs.url_whitelist_filter(spark, sf001, output_root=str(tmp_path)))
     scan = plan[plan.index("Scan parquet"):]
