@@ -11,8 +11,9 @@ from pyspark.sql import SparkSession
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, creating a local one only when none is set.
 
-    On a cluster ``spark.checkpoint.dir`` names a shared folder and is used as is.
-    A local scratch folder is only a fallback for single-machine sessions such as tests.
+    On a cluster ``spark.checkpoint.dir`` names a shared folder and is used as is; without
+    it the call fails rather than fall back to a folder of one machine. A local scratch
+    folder is only a fallback for single-machine (``local``) sessions such as tests.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -21,6 +22,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return current.get()
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     path = tempfile.mkdtemp(prefix="sluice-ckpt-")
     spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
