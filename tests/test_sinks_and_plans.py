@@ -120,3 +120,15 @@ def test_fact_table_is_scanned_once(spark, sf001, tmp_path, name):
     plan = _simple_plan(fn(spark, sf001, **kwargs))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and f"/{FACT_SCANS[name]}.parquet" in line]
     assert len(scans) == 1, (name, scans)
+
+
+def test_slot_filter_prunes_partitions_of_a_partitioned_log(spark, sf001, tmp_path):
+    root = str(tmp_path / "tables")
+    spark.read.parquet(f"{sf001}/http_log.parquet").write.partitionBy("date", "hour").parquet(f"{root}/http_log.parquet")
+    spark.read.parquet(f"{sf001}/domains.parquet").write.parquet(f"{root}/domains.parquet")
+    got = runs.url_whitelist_filter(spark, root, output_root=str(tmp_path / "a"))
+    plan = _plan(got)
+    assert "PartitionFilters: [isnotnull(date" in plan and "(date#" in plan and "= 20260309)" in plan
+    assert "hour#" in plan.split("PartitionFilters:")[1].split("\n")[0]
+    want = runs.url_whitelist_filter(spark, sf001, output_root=str(tmp_path / "b"))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
