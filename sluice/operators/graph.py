@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.session import checkpoint_dir
+from sluice.session import saved
 
 
 def undirected_edges(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -33,17 +33,17 @@ class _SplitEdges:
     """
 
     def __init__(self, edges: DataFrame, hot_fraction: float = 0.001):
-        base = edges.repartition("src").checkpoint()
+        base = saved(edges.repartition("src"))
         cut = max(int(base.count() * hot_fraction), 1)
         # Degrees are counted on the source-partitioned copy, so this needs no shuffle.
-        hot = (base.groupBy("src").agg(F.count(F.lit(1)).alias("_deg")).where(F.col("_deg") > cut)
-               .select(F.col("src").alias("_hot")).checkpoint())
+        hot = saved(base.groupBy("src").agg(F.count(F.lit(1)).alias("_deg")).where(F.col("_deg") > cut)
+                    .select(F.col("src").alias("_hot")))
         self.hot = hot if hot.limit(1).count() else None
         if self.hot is None:
             self.hot_edges, self.cold_edges = None, base
             return
         on_hot = F.col("src") == F.col("_hot")
-        self.hot_edges = base.join(F.broadcast(self.hot), on_hot, "left_semi").repartition("dst").checkpoint()
+        self.hot_edges = saved(base.join(F.broadcast(self.hot), on_hot, "left_semi").repartition("dst"))
         # An anti join with a broadcast side keeps the source partitioning of ``base``.
         self.cold_edges = base.join(F.broadcast(self.hot), on_hot, "left_anti")
 
@@ -66,9 +66,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     are joined through a bounded broadcast (see :class:`_SplitEdges`); the label join is
     left to AQE's skew-join splitting, since a large component shares one label.
     """
-    checkpoint_dir(nodes.sparkSession)
     e = _SplitEdges(edges)
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
+    labels = saved(nodes.select("node", F.col("node").alias("label")))
     no_label = F.lit(None).cast(labels.schema["label"].dataType)
     for _ in range(max_rounds):
         # The node's own row carries its old label along, so a change is seen without a join.
@@ -77,9 +76,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         own = labels.select("node", "label", F.col("label").alias("old"))
         best = own.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old"))
         hop = best.select(F.col("node").alias("label"), F.col("label").alias("hop"))
-        jumped = (best.join(hop, "label", "left")
-                  .select("node", F.least("label", F.coalesce("hop", "label")).alias("label"), "old")
-                  .withColumn("changed", F.col("label") != F.col("old")).checkpoint())
+        jumped = saved(best.join(hop, "label", "left")
+                       .select("node", F.least("label", F.coalesce("hop", "label")).alias("label"), "old")
+                       .withColumn("changed", F.col("label") != F.col("old")))
         labels = jumped.select("node", "label")
         if jumped.where("changed").limit(1).count() == 0:
             break
@@ -100,10 +99,9 @@ def bfs_distances(seeds: DataFrame, edges: DataFrame, max_rounds: int = 10_000,
     reached node is removed. Each level is checkpointed; levels are gathered into one
     checkpoint every ``consolidate_every`` rounds to keep the plan small.
     """
-    checkpoint_dir(seeds.sparkSession)
     e = _SplitEdges(edges)
-    frontier = (seeds.select("node").where(F.col("node").isNotNull()).distinct()
-                .withColumn("distance", F.lit(0)).checkpoint())
+    frontier = saved(seeds.select("node").where(F.col("node").isNotNull()).distinct()
+                     .withColumn("distance", F.lit(0)))
     done = None           # consolidated earlier levels
     levels = [frontier]   # levels not yet consolidated, last one is the frontier
     previous = None       # level before the frontier
@@ -114,16 +112,16 @@ def bfs_distances(seeds: DataFrame, edges: DataFrame, max_rounds: int = 10_000,
                 seen = seen.unionByName(previous.select("node"))
         else:
             seen = _union([done] + levels).select("node")
-        nxt = (e.join_sources(frontier.select(F.col("node").alias("src")))
-               .select(F.col("dst").alias("node")).distinct()
-               .join(seen, "node", "left_anti")
-               .withColumn("distance", F.lit(depth))).checkpoint()
+        nxt = saved(e.join_sources(frontier.select(F.col("node").alias("src")))
+                    .select(F.col("dst").alias("node")).distinct()
+                    .join(seen, "node", "left_anti")
+                    .withColumn("distance", F.lit(depth)))
         if nxt.limit(1).count() == 0:
             break
         previous, frontier = frontier, nxt
         levels.append(nxt)
         if len(levels) >= consolidate_every:
-            done = _union([done] + levels).checkpoint()
+            done = saved(_union([done] + levels))
             levels = []
     return _union([done] + levels).select("node", F.col("distance").cast("int"))
 

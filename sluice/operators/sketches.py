@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.session import checkpoint_dir
+from sluice.session import saved
 
 
 def _misra_gries(k: int, column: str):
@@ -48,8 +48,7 @@ def heavy_hitters(df: DataFrame, column: str, support: float = 0.01, error: floa
     schema = "value string, est long, rows long"
     parts = df.select(F.col(column).cast("string").alias(column)).mapInPandas(_misra_gries(k, column), schema)
     # The merged summaries hold at most k rows per task; the NULL row carries the row total.
-    checkpoint_dir(df.sparkSession)
-    merged = parts.groupBy("value").agg(F.sum("est").alias("est"), F.sum("rows").alias("rows")).checkpoint()
+    merged = saved(parts.groupBy("value").agg(F.sum("est").alias("est"), F.sum("rows").alias("rows")))
     n = merged.where(F.col("value").isNull()).select("rows").first()
     n = n[0] if n else 0
     return merged.where(F.col("value").isNotNull() & (F.col("est") >= F.lit((support - error) * n))) \

@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -30,6 +31,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def saved(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint of ``df`` in the checkpoint folder, computing its plan once.
+
+    The rows are kept while the checkpoint is written and released afterwards; a bare
+    ``checkpoint()`` runs the plan once for its count and again for the write.
+    """
+    checkpoint_dir(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = kept.checkpoint()
+    kept.unpersist()
+    return out
+
+
 def local_session(app_name: str = "sluice", cores: int | str = "*", shuffle_partitions: int = 8,
                   extra: dict | None = None) -> SparkSession:
     """Build a single-machine session with the settings the jobs assume (UTC, AQE, no UI)."""
