@@ -60,22 +60,32 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     """Label every node with the least node of its component: ``node, component``.
 
     Min-label propagation with pointer jumping: each round a node takes the least label
-    among itself and its neighbours, then the label of its label. Labels only decrease,
-    so the loop ends when a round changes no label. ``edges`` are undirected ``src, dst``
-    pairs (see :func:`undirected_edges`); ``nodes`` has a ``node`` column. Hub numbers
-    are joined through a bounded broadcast (see :class:`_SplitEdges`); the label join is
-    left to AQE's skew-join splitting, since a large component shares one label.
+    among itself and its neighbours, then the previous label of that label. Labels only
+    decrease and always name a member of the component, so the loop ends when a round
+    changes no label. ``edges`` are undirected ``src, dst`` pairs (see
+    :func:`undirected_edges`); ``nodes`` has a ``node`` column, and every edge end is a
+    node too. The rounds run on order-preserving ``long`` ids (see :func:`_ordered_ids`),
+    which keeps the per-round aggregation hash-based whatever the node type; the least id
+    of a component is the id of its least node. Hub nodes are joined through a bounded
+    broadcast (see :class:`_SplitEdges`); the label join is left to AQE's skew-join
+    splitting, since a large component shares one label.
     """
-    e = _SplitEdges(edges)
-    labels = saved(nodes.select("node", F.col("node").alias("label")))
-    no_label = F.lit(None).cast(labels.schema["label"].dataType)
+    edges = saved(edges.select("src", "dst"))
+    ids = _ordered_ids(nodes.select("node").unionByName(edges.select(F.col("dst").alias("node")))
+                       .unionByName(edges.select(F.col("src").alias("node"))))
+    src_id = ids.select(F.col("node").alias("src"), F.col("id").alias("_s"))
+    dst_id = ids.select(F.col("node").alias("dst"), F.col("id").alias("_d"))
+    e = _SplitEdges(edges.join(src_id, "src").join(dst_id, "dst")
+                    .select(F.col("_s").alias("src"), F.col("_d").alias("dst")))
+    labels = ids.select(F.col("id").alias("node"), F.col("id").alias("label"))
+    no_label = F.lit(None).cast("long")
     for _ in range(max_rounds):
         # The node's own row carries its old label along, so a change is seen without a join.
         offered = (e.join_sources(labels.withColumnRenamed("node", "src"))
                    .select(F.col("dst").alias("node"), "label", no_label.alias("old")))
         own = labels.select("node", "label", F.col("label").alias("old"))
         best = own.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old"))
-        hop = best.select(F.col("node").alias("label"), F.col("label").alias("hop"))
+        hop = labels.select(F.col("node").alias("label"), F.col("label").alias("hop"))
         jumped = saved(best.join(hop, "label", "left")
                        .select("node", F.least("label", F.coalesce("hop", "label")).alias("label"), "old")
                        .withColumn("changed", F.col("label") != F.col("old")))
@@ -84,7 +94,21 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "component")
+    names = ids.select(F.col("id").alias("node_id"), F.col("node"))
+    component = ids.select(F.col("id").alias("label"), F.col("node").alias("component"))
+    return (labels.withColumnRenamed("node", "node_id").join(names, "node_id")
+            .join(component, "label").select("node", "component"))
+
+
+def _ordered_ids(values: DataFrame) -> DataFrame:
+    """Distinct non-NULL ``node`` values with a ``long`` ``id`` that increases with the value.
+
+    One range-partitioned sort; ``monotonically_increasing_id`` then numbers the sorted
+    partitions in order, so ids compare as the values do. The numbering is checkpointed,
+    which fixes it for every later use.
+    """
+    ordered = values.where(F.col("node").isNotNull()).distinct().orderBy("node")
+    return saved(ordered.withColumn("id", F.monotonically_increasing_id()))
 
 
 def bfs_distances(seeds: DataFrame, edges: DataFrame, max_rounds: int = 10_000, undirected: bool = True,
