@@ -110,3 +110,11 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 def ragged(values: pa.Array | np.ndarray, offsets: np.ndarray) -> pa.Array:
     """List array whose rows are the stretches of ``values`` between the offsets."""
     return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values))
+
+
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Add a unique number to each row of a stored table, in a column whose name the table does not use."""
+    name = "row_number"
+    while name in docs.columns:
+        name += "_"
+    return docs.withColumn(name, F.monotonically_increasing_id()), name
