@@ -31,6 +31,7 @@ from sluice.session import saved
 WIDTH = 4
 PERCENT = 85
 BLOCK_SETS = 1500
+LEVELS = 12
 FLUSH = 1_500_000
 HASH, NEAR, SAME, SIZE = range(4)  # what a row between the steps holds
 
@@ -75,20 +76,35 @@ def size_classes(percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray, np.nda
 
 
 def part_hashes(grams: np.ndarray, offsets: np.ndarray, further: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every part that is not empty, and the set it is of, for the sets' own class or the next one."""
+    """Hash of every part that is not empty, and the set it is of, for the sets' own class or the next one.
+
+    A set with more parts that hold something than can differ has one of them in common with each set it links with.
+    Sets with fewer are dealt again in another way; the few still left after ``LEVELS`` times meet under one hash per
+    class.
+    """
     first, parts, differ = size_classes()
     sizes = np.diff(offsets)
     kind = np.searchsorted(first, np.maximum(sizes, 1), side="right") - 1 + further
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    if not len(owner):
-        return np.zeros(0, np.uint64), owner
-    part = ((grams >> np.uint64(32)) * parts[kind][owner].astype(np.uint64)) >> np.uint64(32)
-    start = np.flatnonzero(np.append(True, (part[1:] != part[:-1]) | (owner[1:] != owner[:-1])))
-    salt = mix((kind[owner[start]].astype(np.uint64) << np.uint64(40)) + part[start])
-    hashes, owners = mix(np.add.reduceat(mix(grams), start) + salt), owner[start]
-    # With so many empty parts that all the equal ones may be empty, the sets of a class meet under one more hash.
-    few = np.flatnonzero((sizes > 0) & (parts[kind] - np.bincount(owners, minlength=len(sizes)) >= (parts - differ)[kind]))
-    return np.concatenate([hashes, mix(kind[few].astype(np.uint64))]), np.concatenate([owners, few])
+    owner, left = np.repeat(np.arange(len(sizes)), sizes), sizes > 0
+    hashes, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for level in range(LEVELS):
+        if not left.any():
+            break
+        some, of = grams[left[owner]], owner[left[owner]]
+        if level:
+            dealt = mix(some + np.uint64(level))
+            order = np.lexsort((dealt, of))
+            some, of, dealt = some[order], of[order], dealt[order]
+        else:
+            dealt = some
+        part = ((dealt >> np.uint64(32)) * parts[kind][of].astype(np.uint64)) >> np.uint64(32)
+        start = np.flatnonzero(np.append(True, (part[1:] != part[:-1]) | (of[1:] != of[:-1])))
+        salt = mix((((level << 16) + kind[of[start]]).astype(np.uint64) << np.uint64(40)) + part[start])
+        hashes.append(mix(np.add.reduceat(mix(some), start) + salt))
+        owners.append(of[start])
+        left = left & (np.bincount(of[start], minlength=len(sizes)) <= differ[kind])
+    few = np.flatnonzero(left)
+    return np.concatenate([*hashes, mix(kind[few].astype(np.uint64))]), np.concatenate([*owners, few])
 
 
 def _stars(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
