@@ -72,15 +72,17 @@ def size_classes(percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray, np.nda
     first = np.array(first)
     # Of sizes n and m, at most (n + m) (100 - p) / (100 + p) n-grams are in one set only.
     differ = 2 * (np.append(first[1:], first[-1] * 2) - 1) * (100 - percent) // (100 + percent)
-    return first, differ + 1 + differ // 40, differ
+    return first, differ + 1 + differ // 5, differ
 
 
 def part_hashes(grams: np.ndarray, offsets: np.ndarray, further: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every part that is not empty, and the set it is of, for the sets' own class or the next one.
+    """Hashes of parts that are not empty, and the set each is of, for the sets' own class or the next one.
 
     A set with more parts that hold something than can differ has one of them in common with each set it links with.
-    Sets with fewer are dealt again in another way; the few still left after ``LEVELS`` times meet under one hash per
-    class.
+    It sends one part more than can differ, the fullest first: ordered alike, two sets that link have the first of
+    their common parts among these. Parts of one or two n-grams, which any shared passage can make equal, stay behind.
+    Sets with fewer parts send all and are dealt again in another way; the few still left after ``LEVELS`` times meet
+    under one hash per class.
     """
     first, parts, differ = size_classes()
     sizes = np.diff(offsets)
@@ -100,9 +102,14 @@ def part_hashes(grams: np.ndarray, offsets: np.ndarray, further: int) -> tuple[n
         part = ((dealt >> np.uint64(32)) * parts[kind][of].astype(np.uint64)) >> np.uint64(32)
         start = np.flatnonzero(np.append(True, (part[1:] != part[:-1]) | (of[1:] != of[:-1])))
         salt = mix((((level << 16) + kind[of[start]]).astype(np.uint64) << np.uint64(40)) + part[start])
-        hashes.append(mix(np.add.reduceat(mix(some), start) + salt))
-        owners.append(of[start])
-        left = left & (np.bincount(of[start], minlength=len(sizes)) <= differ[kind])
+        found, of = mix(np.add.reduceat(mix(some), start) + salt), of[start]
+        held = np.diff(np.append(start, len(some)))
+        order = np.lexsort((found, -held, of))
+        place = np.arange(len(of)) - np.searchsorted(of, of)
+        sent = order[place <= differ[kind[of]]]
+        hashes.append(found[sent])
+        owners.append(of[sent])
+        left = left & (np.bincount(of, minlength=len(sizes)) <= differ[kind])
     few = np.flatnonzero(left)
     return np.concatenate([*hashes, mix(kind[few].astype(np.uint64))]), np.concatenate([*owners, few])
 
