@@ -32,8 +32,8 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 
 def distinct_content(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    return jaccard_join.one_of_each(docs)
+    """One document of each group of near-duplicates: texts that share at least 80 % of their 5-word n-grams."""
+    return jaccard_join.one_of_each(docs, width=5, percent=80)
 
 
 def unleaked(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -75,7 +75,8 @@ def size_classes(percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray, np.nda
     return first, differ + 1 + differ // 5, differ
 
 
-def part_hashes(grams: np.ndarray, offsets: np.ndarray, further: int) -> tuple[np.ndarray, np.ndarray]:
+def part_hashes(grams: np.ndarray, offsets: np.ndarray, further: int,
+                percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of parts that are not empty, and the set each is of, for the sets' own class or the next one.
 
     A set with more parts that hold something than can differ has one of them in common with each set it links with.
@@ -84,7 +85,7 @@ def part_hashes(grams: np.ndarray, offsets: np.ndarray, further: int) -> tuple[n
     Sets with fewer parts send all and are dealt again in another way; the few still left after ``LEVELS`` times meet
     under one hash per class.
     """
-    first, parts, differ = size_classes()
+    first, parts, differ = size_classes(percent)
     sizes = np.diff(offsets)
     kind = np.searchsorted(first, np.maximum(sizes, 1), side="right") - 1 + further
     owner, left = np.repeat(np.arange(len(sizes)), sizes), sizes > 0
@@ -128,7 +129,7 @@ def _packed(bucket: int, kind: int, a: np.ndarray, b: np.ndarray) -> dict:
     return {"bucket": bucket, "kind": kind, "a": a.tobytes(), "b": b.astype(np.int64).tobytes()}
 
 
-def _send_parts(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+def _send_parts(batches: Iterator[pa.RecordBatch], buckets: int, width: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Hashes of parts, packed by bucket, with links between equal sets and the size of every set.
 
     Equal hashes of one flush are sent once, with links between their sets.
@@ -144,7 +145,7 @@ def _send_parts(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.
         return pa.RecordBatch.from_pylist([*rows, _packed(flushes % buckets, NEAR, near[:, 0], near[:, 1])], schema)
 
     for part in slices(batches):
-        grams, offsets = shingle_sets(part["text"])
+        grams, offsets = shingle_sets(part["text"], width)
         rows = part["row"].to_numpy()
         sums = np.append(np.uint64(0), np.cumsum(mix(grams)))
         keys = zip(np.diff(offsets).tolist(), (sums[offsets[1:]] - sums[offsets[:-1]]).tolist())
@@ -154,7 +155,7 @@ def _send_parts(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.
         yield pa.RecordBatch.from_pylist([_packed(bucket, SIZE, rows, np.diff(offsets)),
                                           _packed(bucket, SAME, first[same], rows[same])], schema)
         for further in (0, 1):
-            found, owner = part_hashes(grams, offsets, further)
+            found, owner = part_hashes(grams, offsets, further, percent)
             kept = new[owner]
             hashes.append(found[kept])
             nodes.append(rows[owner[kept]])
@@ -290,31 +291,33 @@ def join_sets(sets: list[np.ndarray], percent: int = PERCENT) -> Iterator[tuple[
         yield places[a], places[b]
 
 
-def _join_family(rows: pa.Table) -> pa.Table:
+def _join_family(rows: pa.Table, width: int, percent: int) -> pa.Table:
     """Links within each family of a group of rows."""
     out = []
     rows = rows.sort_by("family").combine_chunks()
     family, numbers = rows["family"].to_numpy(), rows["row"].to_numpy()
     sets = []
     for part in slices(rows.select(["text"]).to_batches()):
-        grams, offsets = shingle_sets(part["text"])
+        grams, offsets = shingle_sets(part["text"], width)
         sets += [grams[a:b] for a, b in zip(offsets, offsets[1:])]
     cuts = [0, *(np.flatnonzero(family[1:] != family[:-1]) + 1).tolist(), len(family)]
     for a, b in zip(cuts, cuts[1:]):
-        out += [(numbers[a + i], numbers[a + j]) for i, j in join_sets(sets[a:b])]
+        out += [(numbers[a + i], numbers[a + j]) for i, j in join_sets(sets[a:b], percent)]
     found = np.array(out, np.int64).reshape(-1, 2)
     return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
 
-def similar_texts(docs: DataFrame, text_column: str = "text") -> tuple[DataFrame, DataFrame]:
+def similar_texts(docs: DataFrame, text_column: str = "text", width: int = WIDTH,
+                  percent: int = PERCENT) -> tuple[DataFrame, DataFrame]:
     """Group the rows of a stored table, which carry their number in column ``row``.
 
+    Texts link when their sets of ``width``-word n-grams have a Jaccard similarity of at least ``percent`` percent.
     Returns the sizes (``row``, ``n_shingles``) of all rows, and ``node``, ``root`` of the rows that have a link:
     rows are in one group exactly when they have the same root.
     """
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select("row", F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"))
-    met = saved(texts.mapInArrow(lambda batches: _send_parts(batches, buckets),
+    met = saved(texts.mapInArrow(lambda batches: _send_parts(batches, buckets, width, percent),
                                  "bucket int, kind int, a binary, b binary")
                 .groupBy("bucket").applyInArrow(_meet, "kind int, a long, b long"))
     sizes = met.where(F.col("kind") == SIZE).select(F.col("a").alias("row"), F.col("b").alias("n_shingles"))
@@ -332,18 +335,20 @@ def similar_texts(docs: DataFrame, text_column: str = "text") -> tuple[DataFrame
                 .otherwise(F.col("family")).alias("part"),
                 F.coalesce(F.least("own", "other"), F.lit(-1)).alias("low"), F.greatest("own", "other").alias("high"))
     members = texts.join(placed, "row")
-    links = members.groupBy("part", "low", "high").applyInArrow(_join_family, "a long, b long")
+    links = members.groupBy("part", "low", "high").applyInArrow(
+        lambda rows: _join_family(rows, width, percent), "a long, b long")
     return sizes, components(links.unionAll(met.where(F.col("kind") == SAME).select("a", "b")))
 
 
-def near_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def near_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = WIDTH,
+                percent: int = PERCENT) -> DataFrame:
     """Group of near-duplicates of every row: the id column, ``n_shingles`` and ``component_id``.
 
     The component id is the smallest id in the group; a row without a link is its own group, as is every null or empty
     text. Null ids count as larger than others. ``docs`` must read the same rows in the same order each time.
     """
     rows = docs.select(F.col(id_column).alias("id"), text_column).withColumn("row", F.monotonically_increasing_id())
-    sizes, found = similar_texts(rows, text_column)
+    sizes, found = similar_texts(rows, text_column, width, percent)
     ids = rows.select("row", "id")
     groups = saved(found.join(ids.withColumnRenamed("row", "node"), "node"))
     names = groups.groupBy("root").agg(F.min("id").alias("component_id"))
@@ -352,10 +357,10 @@ def near_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
         F.col("id").alias(id_column), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
 
 
-def one_of_each(docs: DataFrame, text_column: str = "text") -> DataFrame:
+def one_of_each(docs: DataFrame, text_column: str = "text", width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """The rows of a stored table without near-duplicates: of each group the first row stays, with all its columns."""
     rows, number = numbered(docs)
-    found = similar_texts(rows.select(F.col(number).alias("row"), text_column), text_column)[1]
+    found = similar_texts(rows.select(F.col(number).alias("row"), text_column), text_column, width, percent)[1]
     first = found.groupBy("root").agg(F.min("node").alias("first"))
     gone = found.join(first, "root").where("node != first").select(F.col("node").alias(number))
     return rows.join(gone, number, "left_anti").drop(number)

@@ -29,3 +29,11 @@ def test_stages_on_odd_rows(spark, data_dir, odd_docs, no_docs):
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, odd_docs, root).count() <= odd_docs.count(), name
         assert stage(spark, no_docs, root).count() == 0, name
+
+
+def test_near_duplicates_share_four_fifths_of_their_five_word_passages(spark, stored):
+    """One changed word leaves 41 of 51 passages in common in a text of 50 words, and 31 of 41 in one of 40."""
+    words = [f"w{k}" for k in range(90)]
+    texts = [words[:50], [*words[:25], "new", *words[26:50]], words[50:], [*words[50:70], "new", *words[71:]]]
+    docs = stored([(k, " ".join(text)) for k, text in enumerate(texts)])
+    assert sorted(row.doc_id for row in corpus_pipeline.distinct_content(spark, docs, "").collect()) in ([0, 2, 3], [1, 2, 3])

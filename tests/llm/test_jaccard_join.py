@@ -10,13 +10,13 @@ import pytest
 from sluice.llm import jaccard_join
 
 
-def shingles(text: str | None) -> frozenset:
+def shingles(text: str | None, width: int = 4) -> frozenset:
     low = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
     words = [w for w in "".join(" " if c in "\t\n\x0b\x0c\r" else c for c in low).split(" ") if w]
-    return frozenset(tuple(words[k:k + 4]) for k in range(max(1, len(words) - 3))) if words else frozenset()
+    return frozenset(tuple(words[k:k + width]) for k in range(max(1, len(words) - width + 1))) if words else frozenset()
 
 
-def roots(sets: list[frozenset]) -> list[int]:
+def roots(sets: list[frozenset], percent: int = 85) -> list[int]:
     """Smallest place reachable by links, over all pairs."""
     root = list(range(len(sets)))
 
@@ -27,17 +27,18 @@ def roots(sets: list[frozenset]) -> list[int]:
 
     for a in range(len(sets)):
         for b in range(a):
-            if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 low, high = sorted((find(a), find(b)))
                 root[high] = low
     return [find(k) for k in range(len(sets))]
 
 
-def check(docs):
+def check(docs, width=4, percent=85):
     rows = sorted(docs.select("doc_id", "text").collect(), key=lambda row: (row.doc_id is None, row.doc_id or 0))
-    sets = [shingles(row.text) for row in rows]
-    want = sorted((str(row.doc_id), len(one), str(rows[root].doc_id)) for row, one, root in zip(rows, sets, roots(sets)))
-    got = sorted((str(row.doc_id), row.n_shingles, str(row.component_id)) for row in jaccard_join.near_groups(docs).collect())
+    sets = [shingles(row.text, width) for row in rows]
+    want = sorted((str(row.doc_id), len(one), str(rows[root].doc_id)) for row, one, root in zip(rows, sets, roots(sets, percent)))
+    got = sorted((str(row.doc_id), row.n_shingles, str(row.component_id))
+                 for row in jaccard_join.near_groups(docs, width=width, percent=percent).collect())
     assert got == want
 
 
@@ -52,8 +53,8 @@ def test_odd_rows(odd_docs, no_docs):
     assert jaccard_join.one_of_each(no_docs).count() == 0
 
 
-@pytest.mark.parametrize("block", [1500, 20])
-def test_near_the_threshold(stored, monkeypatch, block):
+@pytest.mark.parametrize("block, width, percent", [(1500, 4, 85), (20, 4, 85), (1500, 5, 80)])
+def test_near_the_threshold(stored, monkeypatch, block, width, percent):
     """Texts of all lengths with a few changed words, many of them just at or below the threshold."""
     monkeypatch.setattr(jaccard_join, "BLOCK_SETS", block)
     rng, rows = random.Random(block), []
@@ -65,7 +66,7 @@ def test_near_the_threshold(stored, monkeypatch, block):
                 copy[rng.randrange(size)] = f"x{rng.randrange(10**6)}"
             cut = rng.randrange(max(1, size // 8) + 1)
             rows.append((len(rows), " ".join(copy[cut // 2:size - cut + cut // 2])))
-    check(stored(rows))
+    check(stored(rows), width, percent)
 
 
 def test_trie_joins_like_all_pairs():
