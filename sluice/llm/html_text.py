@@ -10,6 +10,7 @@ something else: navigation, forms, asides, notices, adverts, comments.
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -26,7 +27,7 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = frozenset(
     "head title script style noscript template svg math canvas iframe object audio video select option datalist "
-    "button textarea form nav aside footer menu dialog".split())
+    "button textarea nav aside footer menu dialog".split())
 CLOSES_PARAGRAPH = frozenset(
     "address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre "
     "section table ul".split())
@@ -40,6 +41,10 @@ ASIDE_WORDS = frozenset(
     "signin share sharing social related recommended recommendations trending popular comment comments reply replies "
     "respond disqus sidebar aside widget widgets menu menubar nav navbar navigation topbar breadcrumb breadcrumbs pager "
     "pagination footer header masthead toolbar search copyright disclaimer tags complementary contentinfo dialog".split())
+# Those that name texts of their own, which can be longer than the article.
+OTHER_TEXTS = frozenset(
+    "related recommended recommendations trending popular comment comments reply replies respond disqus".split())
+PLAIN, NAMED, OTHER, HIDE = range(4)  # what an element's markup says: nothing, an aside, another text, not shown
 _NAME_PARTS = re.compile(r"[a-z]+|[A-Z]+(?![a-z])|[A-Z][a-z]+")
 _MAIN = ("main", "article")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
@@ -50,17 +55,16 @@ class Lines(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, int]] = []  # tag, element number, 0 plain, 1 named aside, 2 hidden
-        self.parents, self.tags = [-1], ["page"]
-        self.lines: list[tuple[str, int, int, int, int]] = []  # text, tags, link characters, element, aside
+        self.open: list[tuple[str, int]] = []  # tag, element number
+        self.parents, self.tags, self.marks = [-1], ["page"], [PLAIN]
+        self.lines: list[tuple[str, int, int, int]] = []  # text, tags, link characters, element
         self.pieces: list[str] = []
         self.count = self.linked = self.links = 0
 
     def finish_line(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text:
-            _, element, aside = self.open[-1] if self.open else ("", 0, 0)
-            self.lines.append((text, self.count, self.linked, element, aside))
+            self.lines.append((text, self.count, self.linked, self.open[-1][1] if self.open else 0))
             self.count = self.linked = 0
         self.pieces.clear()
 
@@ -80,7 +84,7 @@ class Lines(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.count += 1
-        aside = self._aside(tag, dict(attrs)) if attrs or tag in HIDDEN or tag == "header" else 0
+        aside = self._aside(tag, dict(attrs)) if attrs or tag in HIDDEN or tag in ("header", "form") else PLAIN
         if tag == "a":
             self.links += 1
         if tag in INLINE and not aside:
@@ -89,21 +93,22 @@ class Lines(HTMLParser):
         self._implied_end(tag)
         if tag in VOID:
             return
-        _, parent, above = self.open[-1] if self.open else ("", 0, 0)
-        self.parents.append(parent)
+        self.parents.append(self.open[-1][1] if self.open else 0)
         self.tags.append(tag)
-        self.open.append((tag, len(self.tags) - 1, max(above, aside)))
+        self.marks.append(aside)
+        self.open.append((tag, len(self.tags) - 1))
 
     def _aside(self, tag: str, attrs: dict[str, str | None]) -> int:
         if tag in HIDDEN or "hidden" in attrs or attrs.get("aria-hidden") == "true" \
                 or _INVISIBLE.search(attrs.get("style") or ""):
-            return 2
+            return HIDE
         if tag == "header":
-            return 0 if any(name in _MAIN for name, _, _ in self.open) else 2
+            return PLAIN if any(name in _MAIN for name, _ in self.open) else HIDE
         if tag in ("html", "body", *_MAIN):
-            return 0
+            return PLAIN
         named = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
-        return int(any(part.lower() in ASIDE_WORDS for part in _NAME_PARTS.findall(named)))
+        words = {part.lower() for part in _NAME_PARTS.findall(named)} & ASIDE_WORDS
+        return OTHER if words & OTHER_TEXTS else NAMED if words or tag == "form" else PLAIN
 
     def handle_endtag(self, tag: str) -> None:
         self.count += 1
@@ -130,6 +135,50 @@ def smooth(ratios: np.ndarray, width: float = 1.0) -> np.ndarray:
     return np.convolve(ratios, kernel)[cut] / np.convolve(np.ones(len(ratios)), kernel)[cut]
 
 
+def _inherited(parser: Lines, marks: list[int]) -> list[int]:
+    """Marks of all elements with those of the elements around them."""
+    found = marks[:1]
+    for parent, mark in zip(parser.parents[1:], marks[1:]):
+        found.append(max(found[parent], mark))
+    return found
+
+
+def asides(parser: Lines) -> list[int]:
+    """What markup says of every element, itself or through the elements around it.
+
+    A form or a class name may belong to the frame of the whole page, as in ``<div class="layout has-sidebar">``. An
+    element that holds the article says nothing of what is inside.
+    """
+    found = _inherited(parser, parser.marks)
+    if not any(found[line[3]] in (NAMED, OTHER) for line in parser.lines):
+        return found
+    ends = list(range(1, len(found) + 1))  # elements inside have the numbers up to here
+    for element in range(len(found) - 1, 0, -1):
+        ends[parser.parents[element]] = max(ends[parser.parents[element]], ends[element])
+    held, plain = np.zeros(len(found) + 1), 0
+    for text, _, linked, element in parser.lines:
+        if found[element] < HIDE:
+            held[element + 1] += max(0, len(text) - linked)
+            if found[element] == PLAIN and parser.tags[element] not in ("h1", "h2", "h3"):
+                plain += max(0, len(text) - linked)
+    held = np.cumsum(held).tolist()
+    full = {tag: [k for k, name in enumerate(parser.tags) if name == tag and found[k] < HIDE and held[ends[k]] > held[k]]
+            for tag in (*_MAIN, "h1")}
+    declared = any(found[k] == PLAIN for tag in _MAIN for k in full[tag])
+    titled = declared or any(found[k] == PLAIN for k in full["h1"])
+
+    def frames(element: int) -> bool:
+        end, own = ends[element], held[ends[element]] - held[element]
+        has = {tag: bisect(places, element) < bisect(places, end - 1) for tag, places in full.items()}
+        other = parser.marks[element] == OTHER
+        if has["main"] or has["article"] and not other and not declared:
+            return True
+        # With a title and text of its own outside, a long notice is still a notice.
+        return 2 * own > held[-1] and (has["h1"] or not other and not (titled and 10 * plain >= own))
+
+    return _inherited(parser, [PLAIN if mark in (NAMED, OTHER) and frames(k) else mark for k, mark in enumerate(parser.marks)])
+
+
 def main_text(html: str | None, share: float = 0.8) -> str:
     """Text of the article of a page, blocks joined by a blank; empty if the page has none.
 
@@ -139,8 +188,9 @@ def main_text(html: str | None, share: float = 0.8) -> str:
     parser.feed(html or "")
     parser.close()
     parser.finish_line()
-    lines = [line for line in parser.lines if line[4] < 2]
-    lines = [line for line in lines if not line[4]] or lines  # a page that names everything an aside keeps its text
+    marks = asides(parser)
+    lines = [line for line in parser.lines if marks[line[3]] < HIDE]
+    lines = [line for line in lines if marks[line[3]] == PLAIN] or lines  # a page that names everything an aside keeps its text
     if not lines:
         return ""
     sizes = np.array([len(line[0]) for line in lines], float)

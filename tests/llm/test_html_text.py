@@ -32,6 +32,19 @@ def test_pages_without_text(html):
     assert main_text(html).strip("<") == ""
 
 
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+@pytest.mark.parametrize("frame", ["form id='aspnetForm'", "div class='layout has-sidebar'"])
+def test_article_in_a_frame_that_looks_like_an_aside(frame, tag):
+    html = (f"<body><p>Welcome</p><{frame}>{MENU}<{tag}><h1>Title</h1><p>{LINE}</p><p>{LINE}</p></{tag}>"
+            f"<div class='sidebar'><p>Weather</p></div></{frame.split()[0]}></body>")
+    assert main_text(html).removeprefix("Welcome ") == f"Title {LINE}{LINE}".strip()
+
+
+def test_long_comments_are_not_the_article():
+    html = f"<div><h1>Title</h1><p>{LINE}</p></div><div id='comments'>" + f"<article><p>{LINE}</p></article>" * 9 + "</div>"
+    assert main_text(html) == f"Title {LINE}".strip()
+
+
 def test_deep_and_long_pages():
     assert main_text("<div>" * 20_000 + LINE) == LINE.strip()
     many = "<article>" + f"<p>{LINE}</p>" * 20_000 + "</article>"
