@@ -2,8 +2,7 @@
 
 The standard library's HTML parser streams events; each stretch of text between block tags forms a line with its
 characters and tags. The ratios of characters to tags are smoothed along the page by a Gaussian and a threshold
-separates lines that belong to running text. These lines vote for the innermost element that holds most of their
-text: the article. Its blocks are returned in page order, short ones too, without parts that markup declares to be
+separates lines that belong to running text. The innermost element that holds these lines is the article. Its blocks are returned in page order, short ones too, without parts that markup declares to be
 something else: navigation, forms, asides, notices, adverts, comments.
 """
 
@@ -47,6 +46,8 @@ OTHER_TEXTS = frozenset(
 PLAIN, NAMED, OTHER, HIDE = range(4)  # what an element's markup says: nothing, an aside, another text, not shown
 _NAME_PARTS = re.compile(r"[a-z]+|[A-Z]+(?![a-z])|[A-Z][a-z]+")
 _MAIN = ("main", "article")
+SENTENCE = 60  # characters from which a line without links counts as running text wherever it stands
+LABEL = 25  # characters that the links of a menu have at most, on average
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
@@ -179,6 +180,15 @@ def asides(parser: Lines) -> list[int]:
     return _inherited(parser, [PLAIN if mark in (NAMED, OTHER) and frames(k) else mark for k, mark in enumerate(parser.marks)])
 
 
+def menus(lines: list[tuple[str, int, int, int]], linked: np.ndarray) -> np.ndarray:
+    """Which lines belong to a menu: three or more in a row that are links with short labels."""
+    found = np.zeros(len(lines), bool)
+    edges = np.flatnonzero(np.diff(np.concatenate([[0], linked, [0]])))
+    for a, b in zip(edges[::2], edges[1::2]):
+        found[a:b] = b - a >= 3 and sum(len(line[0]) for line in lines[a:b]) <= LABEL * (b - a)
+    return found
+
+
 def main_text(html: str | None, share: float = 0.8) -> str:
     """Text of the article of a page, blocks joined by a blank; empty if the page has none.
 
@@ -197,6 +207,7 @@ def main_text(html: str | None, share: float = 0.8) -> str:
     linked = np.array([line[2] for line in lines]) > 0.5 * sizes
     ratio = smooth(np.where(linked, 0, sizes) / np.maximum([line[1] for line in lines], 1))
     running = (ratio >= 0.5 * ratio.std()) & ~linked
+    running |= ~linked & (sizes >= SENTENCE)
     weight = np.where(running if running.any() else ~linked, sizes, 0)
     held = np.zeros(len(parser.tags))
     np.add.at(held, [line[3] for line in lines], weight)
@@ -207,12 +218,14 @@ def main_text(html: str | None, share: float = 0.8) -> str:
     inside[region] = True
     for element in range(region + 1, len(held)):
         inside[element] = inside[parser.parents[element]]
-    return " ".join(line[0] for line, link in zip(lines, linked) if inside[line[3]] and (not link or line[1] <= 4
-                    and parser.tags[line[3]] in ("p", "h1", "h2", "h3")))
+    lines = [line for line in lines if inside[line[3]]]
+    menu = menus(lines, np.array([line[2] > 0.5 * len(line[0]) for line in lines], int))
+    return " ".join(line[0] for line, drop in zip(lines, menu)
+                    if not drop or line[1] <= 4 and parser.tags[line[3]] in ("p", "h1", "h2", "h3"))
 
 
 def _article(parser: Lines, held: np.ndarray, share: float) -> int:
-    """Number of the element that forms the article: a declared one, else the innermost with most running text."""
+    """Number of the element that forms the article: a declared one, else the innermost with all running text."""
     declared = [k for k, tag in enumerate(parser.tags) if tag == "article"] \
         or [k for k, tag in enumerate(parser.tags) if tag == "main"]
     best = max(declared, key=held.__getitem__, default=0)
@@ -221,6 +234,7 @@ def _article(parser: Lines, held: np.ndarray, share: float) -> int:
     region, headings = 0, [k for k, tag in enumerate(parser.tags) if tag == "h1"]
     for element in range(1, len(held)):
         if parser.parents[element] == region and held[element] >= share * held[0] > 0 \
+                and held[region] - held[element] < SENTENCE \
                 and parser.tags[element] in SCOPES | {"html", "td", "tr", "tbody", "center"}:
             above = [k for k in headings if _within(parser, k, region)]
             if not above or any(_within(parser, k, element) for k in above):

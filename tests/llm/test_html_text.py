@@ -45,6 +45,19 @@ def test_long_comments_are_not_the_article():
     assert main_text(html) == f"Title {LINE}".strip()
 
 
+def test_short_second_section_stays():
+    html = page(f"<div><div><h2>One</h2>{f'<p>{LINE * 9}</p>' * 9}</div><div><h2>Two</h2><p>{LINE}</p></div></div>")
+    assert main_text(html) == f"One {LINE * 81}Two {LINE}".strip()
+
+
+def test_links_inside_the_article_stay_but_menus_go():
+    links = ["Long title of the first work cited, 2001", "Long title of the second work cited, 2002", "And a third one, 2003"]
+    items = "".join(f"<li><a href='/'>{link}</a></li>" for link in links)
+    html = page(f"<article><p>{LINE}</p><ul>{items}</ul><p>{LINE}</p><table><tr><td><a href='/'>Source</a></td></tr></table>"
+                f"<p>{LINE}</p>{MENU.replace('nav', 'div')}</article>")
+    assert main_text(html) == f"{LINE}{' '.join(links)} {LINE}Source {LINE}".strip()
+
+
 def test_deep_and_long_pages():
     assert main_text("<div>" * 20_000 + LINE) == LINE.strip()
     many = "<article>" + f"<p>{LINE}</p>" * 20_000 + "</article>"
