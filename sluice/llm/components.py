@@ -11,15 +11,17 @@ from sluice.session import saved
 def components(links: DataFrame) -> DataFrame:
     """Component of every node that has a link: columns ``node`` and ``root``, the same for linked nodes.
 
-    ``links`` has the columns ``a`` and ``b``. Each round merges every node into its smallest neighbour and keeps the
-    links between what is left, so the graph shrinks fast whatever its shape; nothing but a count reaches the driver.
+    ``links`` has the columns ``a`` and ``b``. In each round every node moves to the first of itself and its neighbours
+    in an order drawn anew from a hash, and the links between what is left go on. Whatever its shape, the graph loses a
+    good share of its nodes each time, so rounds grow with the logarithm of its size. Only a count reaches the driver.
     """
     links = saved(links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     steps = []
     while links.count():
-        ends = links.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.col("a").alias("near")),
-                                              F.struct(F.col("b").alias("node"), F.col("a").alias("near")))).alias("e"))
-        step = saved(ends.groupBy("e.node").agg(F.min("e.near").alias("near")))
+        order = lambda node: F.struct(F.xxhash64(F.lit(len(steps)), node).alias("hash"), F.col(node).alias("node"))
+        ends = links.select(F.inline(F.array(F.struct(F.col("a").alias("node"), F.least(order("a"), order("b")).alias("near")),
+                                             F.struct(F.col("b").alias("node"), F.least(order("a"), order("b")).alias("near")))))
+        step = saved(ends.groupBy("node").agg(F.min("near").alias("near")).select("node", F.col("near.node").alias("near")))
         steps.append(step)
         left = step.select(F.col("node").alias("a"), F.col("near").alias("new_a"))
         right = step.select(F.col("node").alias("b"), F.col("near").alias("new_b"))

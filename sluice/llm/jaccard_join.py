@@ -1,26 +1,30 @@
 """Join of texts whose sets of word n-grams are alike, as groups of linked texts.
 
-Two texts link when the Jaccard similarity of their sets reaches a threshold. The join runs in three steps:
-
-1. Families. Two sets that link differ in at most ``d`` n-grams, so when the n-grams are dealt into more than ``d``
-   parts, some part is the same in both. Every set sends a hash of each part; sets with a hash in common form a
-   family. No linked pair is split between families.
-2. Prefix-tree join. The sets of a family, ordered by one global order of their n-grams, go into a trie. Each set
-   walks the trie and shares the overlap counted on the way between all sets below a node. Subtrees whose remaining
-   length cannot reach the threshold are cut off, and so are those that are linked with the set already.
-3. The links found span the groups; connected components name them.
-
-Equal sets meet before step 1 inside a task, and a family larger than a block is joined block by block.
+Two texts link when the Jaccard similarity of their sets reaches a threshold. The join runs in four steps:
+
+1. Counting. Chunks of texts send their distinct n-grams to buckets, which count how many sets hold each. An n-gram of
+   a single set can link nothing; the others go back to their chunks with their count.
+2. Partners. With n-grams ordered from the rarest to the most common, two sets that link share one of their first
+   n-grams (size less the least overlap, plus one). All sets that have such an n-gram in common meet in the group of the
+   first of them. Only numbers travel so far.
+3. Prefix-tree join. The sets of a group, ordered the same way, go into a trie. Each set walks the parts of the trie
+   that hold partners and shares the overlap counted on the way between all sets below a node. Subtrees whose
+   remaining length cannot reach the threshold are cut off, and so are partners that are connected already.
+4. The links found span the groups; connected components name them.
+
+Equal sets are found by a hash of the whole set, and one of them stands for all. A group larger than a block is joined
+block by block.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,10 +34,15 @@ from sluice.session import saved
 
 WIDTH = 4
 PERCENT = 85
+CHUNK_GRAMS = 1_000_000
+BUCKET_BYTES = 6_000_000  # of text whose n-grams one bucket counts
 BLOCK_SETS = 1500
-LEVELS = 12
-FLUSH = 1_500_000
-HASH, NEAR, SAME, SIZE = range(4)  # what a row between the steps holds
+BLOCK_GRAMS = 600_000
+SMALL_ROWS = 1_000_000  # of two numbers each that may be broadcast
+SETS, GRAMS = range(2)  # what a packed row holds
+PACKED = pa.schema([("bucket", pa.int32()), ("chunk", pa.int64()), ("kind", pa.int32()),
+                    *((name, pa.binary()) for name in "abcd")])
+PACKED_SQL = "bucket int, chunk long, kind int, a binary, b binary, c binary, d binary"
 
 
 def shingle_sets(column: pa.Array, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray]:
@@ -60,125 +69,104 @@ def shingle_sets(column: pa.Array, width: int = WIDTH) -> tuple[np.ndarray, np.n
     return np.concatenate(out), np.concatenate([[0], np.cumsum(sizes)])
 
 
-@cache
-def size_classes(percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First size of each class of set sizes, the number of parts for it, and the most parts that can differ.
+def prefix_sizes(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """How many of its first n-grams a set must compare to find every set it links with, in any common order."""
+    return sizes - (sizes * percent + 99) // 100 + 1
 
-    Sets that link are at most one class apart.
-    """
-    first = [1]
-    while first[-1] < 2**31:
-        first.append(max(first[-1] + 1, (first[-1] - 1) * 100 // percent + 1, (first[-1] * 100) // percent))
-    first = np.array(first)
-    # Of sizes n and m, at most (n + m) (100 - p) / (100 + p) n-grams are in one set only.
-    differ = 2 * (np.append(first[1:], first[-1] * 2) - 1) * (100 - percent) // (100 + percent)
-    return first, differ + 1 + differ // 5, differ
-
-
-def part_hashes(grams: np.ndarray, offsets: np.ndarray, further: int,
-                percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of parts that are not empty, and the set each is of, for the sets' own class or the next one.
-
-    A set with more parts that hold something than can differ has one of them in common with each set it links with.
-    It sends one part more than can differ, the fullest first: ordered alike, two sets that link have the first of
-    their common parts among these. Parts of one or two n-grams, which any shared passage can make equal, stay behind.
-    Sets with fewer parts send all and are dealt again in another way; the few still left after ``LEVELS`` times meet
-    under one hash per class.
-    """
-    first, parts, differ = size_classes(percent)
-    sizes = np.diff(offsets)
-    kind = np.searchsorted(first, np.maximum(sizes, 1), side="right") - 1 + further
-    owner, left = np.repeat(np.arange(len(sizes)), sizes), sizes > 0
-    hashes, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for level in range(LEVELS):
-        if not left.any():
-            break
-        some, of = grams[left[owner]], owner[left[owner]]
-        if level:
-            dealt = mix(some + np.uint64(level))
-            order = np.lexsort((dealt, of))
-            some, of, dealt = some[order], of[order], dealt[order]
-        else:
-            dealt = some
-        part = ((dealt >> np.uint64(32)) * parts[kind][of].astype(np.uint64)) >> np.uint64(32)
-        start = np.flatnonzero(np.append(True, (part[1:] != part[:-1]) | (of[1:] != of[:-1])))
-        salt = mix((((level << 16) + kind[of[start]]).astype(np.uint64) << np.uint64(40)) + part[start])
-        found, of = mix(np.add.reduceat(mix(some), start) + salt), of[start]
-        held = np.diff(np.append(start, len(some)))
-        order = np.lexsort((found, -held, of))
-        place = np.arange(len(of)) - np.searchsorted(of, of)
-        sent = order[place <= differ[kind[of]]]
-        hashes.append(found[sent])
-        owners.append(of[sent])
-        left = left & (np.bincount(of, minlength=len(sizes)) <= differ[kind])
-    few = np.flatnonzero(left)
-    return np.concatenate([*hashes, mix(kind[few].astype(np.uint64))]), np.concatenate([*owners, few])
-
-
-def _stars(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted distinct keys, the first node of each, and the links of that node with the others of the key."""
-    order = np.lexsort((nodes, keys)) if len(keys) < 1000 else np.argsort(keys, kind="stable")
-    keys, nodes = keys[order], nodes[order]
-    new = np.append(True, keys[1:] != keys[:-1])[:len(keys)]
-    head = nodes[new][np.cumsum(new) - 1] if len(keys) else nodes
-    links = np.stack([head[~new], nodes[~new]], 1)
-    return keys[new], nodes[new], np.unique(links[links[:, 0] != links[:, 1]], axis=0)
-
-
-def _packed(bucket: int, kind: int, a: np.ndarray, b: np.ndarray) -> dict:
-    return {"bucket": bucket, "kind": kind, "a": a.tobytes(), "b": b.astype(np.int64).tobytes()}
-
-
-def _send_parts(batches: Iterator[pa.RecordBatch], buckets: int, width: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """Hashes of parts, packed by bucket, with links between equal sets and the size of every set.
-
-    Equal hashes of one flush are sent once, with links between their sets.
-    """
-    schema = pa.schema([("bucket", pa.int32()), ("kind", pa.int32()), ("a", pa.binary()), ("b", pa.binary())])
-    seen: dict[tuple[int, int], int] = {}
-    hashes, nodes, waiting, flushes = [], [], 0, 0
 
-    def flush() -> pa.RecordBatch:
-        keys, first, near = _stars(np.concatenate(hashes), np.concatenate(nodes))
-        cut = np.searchsorted(keys >> np.uint64(32), np.arange(buckets + 1, dtype=np.uint64) * np.uint64(2**32 // buckets + 1))
-        rows = [_packed(k, HASH, keys[a:b], first[a:b]) for k, (a, b) in enumerate(zip(cut, cut[1:])) if b > a]
-        return pa.RecordBatch.from_pylist([*rows, _packed(flushes % buckets, NEAR, near[:, 0], near[:, 1])], schema)
+def _pack(values: np.ndarray, kind: type = np.int32) -> bytes:
+    return pa.compress(values.astype(kind).tobytes(), "zstd", asbytes=True) if len(values) else b""
+
+
+def _unpack(data: bytes, size: int, kind: type = np.int32) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data, size * np.dtype(kind).itemsize, "zstd", asbytes=True) if size else b"", kind)
+
 
+def _send(batches: Iterator[pa.RecordBatch], buckets: int, width: int) -> Iterator[pa.RecordBatch]:
+    """Rows, sizes and hashes of the sets of each chunk, and by bucket its distinct n-grams with the sets that hold them."""
+    def chunk() -> pa.RecordBatch:
+        number = (TaskContext.get().partitionId() << 24) + sent
+        row, size, whole = (np.concatenate(parts) for parts in (rows, sizes, hashes))
+        _, first = np.unique(whole, return_index=True)  # of equal sets one speaks for all
+        speaks = np.zeros(len(row), bool)
+        speaks[first] = True
+        at = np.repeat(np.arange(len(row), dtype=np.int32), size)
+        gram = np.concatenate(grams)[speaks[at]]
+        order = np.argsort(gram, kind="stable")
+        gram, at = gram[order], at[speaks[at]][order]
+        start = np.flatnonzero(np.append(True, gram[1:] != gram[:-1])[:len(gram)])
+        ends = np.append(start, len(gram))
+        gram = gram[start]
+        cut = np.searchsorted(gram >> np.uint64(32), np.arange(buckets + 1, dtype=np.uint64) * np.uint64(2**32 // buckets + 1))
+        out = [{"bucket": sent % buckets, "chunk": number, "kind": SETS, "a": row.tobytes(), "b": _pack(size, np.int64),
+                "c": whole.tobytes()}]
+        out += [{"bucket": k, "chunk": number, "kind": GRAMS, "a": gram[a:b].tobytes(), "b": _pack(np.diff(ends[a:b + 1])),
+                 "c": _pack(at[ends[a]:ends[b]])} for k, (a, b) in enumerate(zip(cut, cut[1:])) if b > a]
+        return pa.RecordBatch.from_pylist(out, PACKED)
+
+    rows, sizes, hashes, grams, held, sent = [], [], [], [], 0, 0
     for part in slices(batches):
-        grams, offsets = shingle_sets(part["text"], width)
-        rows = part["row"].to_numpy()
-        sums = np.append(np.uint64(0), np.cumsum(mix(grams)))
-        keys = zip(np.diff(offsets).tolist(), (sums[offsets[1:]] - sums[offsets[:-1]]).tolist())
-        first = np.array([seen.setdefault(key, row) if key[0] else row for key, row in zip(keys, rows.tolist())], np.int64)
-        same, new = first != rows, first == rows
-        bucket = int(rows[0]) % buckets
-        yield pa.RecordBatch.from_pylist([_packed(bucket, SIZE, rows, np.diff(offsets)),
-                                          _packed(bucket, SAME, first[same], rows[same])], schema)
-        for further in (0, 1):
-            found, owner = part_hashes(grams, offsets, further, percent)
-            kept = new[owner]
-            hashes.append(found[kept])
-            nodes.append(rows[owner[kept]])
-            waiting += int(kept.sum())
-        if waiting > FLUSH:
-            yield flush()
-            hashes, nodes, waiting, flushes = [], [], 0, flushes + 1
-            seen.clear()
-    if waiting:
-        yield flush()
-
-
-def _meet(rows: pa.Table) -> pa.Table:
-    """Links between sets that sent the same hash to one bucket; what else came along is unpacked."""
-    out = []
-    read = lambda kind, name, of: np.frombuffer(b"".join(
-        value for value, k in zip(rows[name].to_pylist(), kinds) if k == kind), of)
-    kinds = rows["kind"].to_pylist()
-    near = _stars(read(HASH, "a", np.uint64), read(HASH, "b", np.int64))[2]
-    for kind, a, b in ((NEAR, near[:, 0], near[:, 1]), *((k, read(k, "a", np.int64), read(k, "b", np.int64))
-                                                         for k in (NEAR, SAME, SIZE))):
-        out.append(pa.table({"kind": np.full(len(a), kind, np.int32), "a": a, "b": b}))
-    return pa.concat_tables(out)
+        found, offsets = shingle_sets(part["text"], width)
+        sums = np.append(np.uint64(0), np.cumsum(mix(found)))
+        rows.append(part["row"].to_numpy())
+        sizes.append(np.diff(offsets))
+        hashes.append(mix(sums[offsets[1:]] - sums[offsets[:-1]] + np.diff(offsets).astype(np.uint64)))
+        grams.append(found)
+        held += len(found)
+        if held > CHUNK_GRAMS:
+            yield chunk()
+            rows, sizes, hashes, grams, held, sent = [], [], [], [], 0, sent + 1
+    if rows:
+        yield chunk()
+
+
+def _count(packed: pa.Table) -> pa.Table:
+    """Send the n-grams of one bucket that several sets hold back to their chunks, with the number of these sets."""
+    rows = packed.to_pylist()
+    out, asked = [row for row in rows if row["kind"] == SETS], [row for row in rows if row["kind"] == GRAMS]
+    if asked:
+        grams = [np.frombuffer(row["a"], np.uint64) for row in asked]
+        counts = [_unpack(row["b"], len(gram)) for gram, row in zip(grams, asked)]
+        _, place = np.unique(np.concatenate(grams), return_inverse=True)
+        times = np.bincount(place, np.concatenate(counts)).astype(np.int64)[place]
+        for gram, count, row, found in zip(grams, counts, asked, np.split(times, np.cumsum([len(g) for g in grams])[:-1])):
+            shared = found > 1
+            if shared.any():
+                at = _unpack(row["c"], int(count.sum()))[np.repeat(shared, count)]
+                out.append(row | {"a": gram[shared].tobytes(), "b": _pack(count[shared]), "c": _pack(at),
+                                  "d": _pack(found[shared], np.int64)})
+    return pa.Table.from_pylist(out, PACKED)
+
+
+def _first_grams(packed: pa.Table, percent: int) -> pa.Table:
+    """The shared n-grams among the first ones of each set of a chunk, from the rarest on."""
+    rows, (sets,) = packed.to_pylist(), packed.filter(pa.compute.equal(packed["kind"], SETS)).to_pylist()
+    number = np.frombuffer(sets["a"], np.int64)
+    size = _unpack(sets["b"], len(number), np.int64)
+    gram, at, times = [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+    for row in rows:
+        if row["kind"] == GRAMS:
+            found = np.frombuffer(row["a"], np.uint64)
+            count = _unpack(row["b"], len(found))
+            gram.append(np.repeat(found, count))
+            at.append(_unpack(row["c"], int(count.sum())))
+            times.append(np.repeat(_unpack(row["d"], len(found), np.int64), count))
+    gram, at, times = np.concatenate(gram), np.concatenate(at), np.concatenate(times)
+    order = np.lexsort((gram, times, at))
+    gram, at = gram[order], at[order]
+    shared = np.bincount(at, minlength=len(number))
+    place = np.arange(len(at)) - np.searchsorted(at, at) + (size - shared)[at]  # n-grams of one set come before all others
+    kept = place < prefix_sizes(size, percent)[at]
+    return pa.table({"gram": gram[kept].view(np.int64), "row": number[at[kept]]})
+
+
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in batch.to_pylist():
+            number = np.frombuffer(row["a"], np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(number), pa.array(_unpack(row["b"], len(number), np.int64)),
+                 pa.array(np.frombuffer(row["c"], np.int64))], ["row", "n_shingles", "whole"])
 
 
 @dataclass(slots=True)
@@ -191,7 +179,7 @@ class Node:
     high: int
     sizes: tuple[int, int]  # of the smallest and the largest set below
     below: list[Node]
-    linked: bool  # whether all sets below are known to be linked
+    lows: list[int]  # where the sets of each node below begin
 
 
 class Trie:
@@ -201,7 +189,6 @@ class Trie:
         self.percent = percent
         self.order = sorted(range(len(sets)), key=lambda k: sets[k].astype(">u4").tobytes())
         self.sets = [sets[k] for k in self.order]
-        self.group = list(range(len(sets)))
         shared = []
         for one, two in zip(self.sets, self.sets[1:]):
             n = min(len(one), len(two))
@@ -216,44 +203,52 @@ class Trie:
             sizes = [len(one) for one in self.sets[open_.low:open_.high]] if not open_.below else \
                 [size for node in open_.below for size in node.sizes]
             return Node(body, min(open_.depth, len(self.sets[open_.low])), open_.low, open_.high,
-                        (min(sizes), max(sizes)), open_.below, not open_.below)
+                        (min(sizes), max(sizes)), open_.below, [node.low for node in open_.below])
 
-        path = [Node(None, 0, 0, 0, (0, 0), [], False)]
+        path = [Node(None, 0, 0, 0, (0, 0), [], [])]
         for k, one in enumerate(self.sets):
             # One deeper than the set is long, so that a set which begins another still has an end of its own.
-            path.append(Node(None, len(one) + 1, k, k + 1, (0, 0), [], True))
+            path.append(Node(None, len(one) + 1, k, k + 1, (0, 0), [], []))
             keep = shared[k] if k < len(shared) else 0
             while path[-1].depth > keep:
                 last = path.pop()
                 last.high = k + 1
                 if path[-1].depth < keep:
-                    path.append(Node(None, keep, last.low, k + 1, (0, 0), [], False))
+                    path.append(Node(None, keep, last.low, k + 1, (0, 0), [], []))
                 path[-1].below.append(close(last, path[-1].depth))
         path[0].high = len(self.sets)
         return close(path[0], 0)
 
-    def find(self, k: int) -> int:
-        while self.group[k] != k:
-            self.group[k] = self.group[self.group[k]]
-            k = self.group[k]
-        return k
-
     def _reachable(self, overlap: int, depth: int, sizes: tuple[int, int], size: int, left: int) -> bool:
         """Whether a set below can still link: all it has left, and all the walking set has left, may be shared."""
         best = min(sizes[1], max(sizes[0], depth + left))
         most = overlap + min(best - depth, left)
         return 100 * most >= self.percent * (size + best - most)
 
+    def _meetings(self) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        """Sets by the n-grams they begin with: the sets of all n-grams, where each n-gram's begin, and each set's n-grams."""
+        first = [one[:size] for one, size in zip(self.sets, prefix_sizes(np.array([len(s) for s in self.sets]), self.percent))]
+        gram = np.concatenate(first)
+        order = np.argsort(gram, kind="stable")
+        begin = np.searchsorted(gram[order], np.arange(int(gram.max()) + 2))
+        return np.repeat(np.arange(len(first)), [len(one) for one in first])[order], begin, first
+
     def links(self) -> Iterator[tuple[int, int]]:
         """Links that connect all sets which the similarity connects, as pairs of places in the list given."""
-        universe = 1 + max((int(one[-1]) for one in self.sets if len(one)), default=0)
-        held = np.zeros(universe, bool)
+        held = np.zeros(1 + max(int(one[-1]) for one in self.sets), bool)
+        members, begin, first = self._meetings()
+        group, groups = np.arange(len(self.sets)), len(self.sets)
         for k, one in enumerate(self.sets):
+            if groups == 1:
+                return
+            partners = np.unique(np.concatenate([members[begin[g]:begin[g + 1]] for g in first[k]]))
+            partners = partners[(partners > k) & (group[partners] != group[k])].tolist()
             held[one] = True
-            stack = [(self.root, 0)]
+            stack = [(self.root, 0, partners)] if partners else []
             while stack:
-                node, overlap = stack.pop()
-                if node.high <= k + 1 or node.linked and self.find(node.low) == self.find(k):
+                node, overlap, partners = stack.pop()
+                partners = [p for p in partners if group[p] != group[k]]
+                if not partners:
                     continue
                 if len(node.grams):
                     overlap += int(np.count_nonzero(held[node.grams]))
@@ -262,14 +257,14 @@ class Trie:
                 if not self._reachable(overlap, node.depth, node.sizes, len(one), left):
                     continue
                 if not node.below:
-                    self.group[self.find(node.low)] = self.find(k)
+                    group[group == group[node.low]] = group[k]
+                    groups -= 1
                     yield self.order[k], self.order[node.low]
                     continue
-                if not node.linked and all(child.linked for child in node.below):
-                    node.linked = len({self.find(child.low) for child in node.below}) == 1
-                    if node.linked and self.find(node.low) == self.find(k):
-                        continue
-                stack += [(child, overlap) for child in node.below]
+                below: dict[int, list[int]] = {}
+                for p in partners:
+                    below.setdefault(bisect_right(node.lows, p) - 1, []).append(p)
+                stack += [(node.below[child], overlap, some) for child, some in below.items()]
             held[one] = False
 
 
@@ -282,62 +277,78 @@ def join_sets(sets: list[np.ndarray], percent: int = PERCENT) -> Iterator[tuple[
     places = list(first.values())
     if len(places) < 2:
         return
-    # The most common n-grams come first, so that the sets share long ways from the root.
     _, number, times = np.unique(np.concatenate([sets[k] for k in places]), return_inverse=True, return_counts=True)
     rank = np.empty(len(times), np.int64)
-    rank[np.argsort(-times, kind="stable")] = np.arange(len(times))
+    rank[np.argsort(times, kind="stable")] = np.arange(len(times))
     ends = np.cumsum([len(sets[k]) for k in places])[:-1]
     for a, b in Trie([np.sort(part) for part in np.split(rank[number], ends)], percent).links():
         yield places[a], places[b]
 
 
-def _join_family(rows: pa.Table, width: int, percent: int) -> pa.Table:
-    """Links within each family of a group of rows."""
+def _join_groups(rows: pa.Table, width: int, percent: int) -> pa.Table:
+    """Links within each group of texts."""
     out = []
-    rows = rows.sort_by("family").combine_chunks()
-    family, numbers = rows["family"].to_numpy(), rows["row"].to_numpy()
+    rows = rows.sort_by("head").combine_chunks()
+    head, numbers = rows["head"].to_numpy(), rows["row"].to_numpy()
     sets = []
     for part in slices(rows.select(["text"]).to_batches()):
         grams, offsets = shingle_sets(part["text"], width)
         sets += [grams[a:b] for a, b in zip(offsets, offsets[1:])]
-    cuts = [0, *(np.flatnonzero(family[1:] != family[:-1]) + 1).tolist(), len(family)]
+    cuts = [0, *(np.flatnonzero(head[1:] != head[:-1]) + 1).tolist(), len(head)]
     for a, b in zip(cuts, cuts[1:]):
         out += [(numbers[a + i], numbers[a + j]) for i, j in join_sets(sets[a:b], percent)]
     found = np.array(out, np.int64).reshape(-1, 2)
     return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
 
+def _partners(packed: DataFrame, copies: DataFrame, percent: int) -> DataFrame:
+    """Groups of sets that share one of their first n-grams: ``head``, the first set of the group, and ``row``.
+
+    A set can be in several groups. Of equal sets only one is in a group.
+    """
+    first = saved(packed.groupBy("chunk").applyInArrow(lambda rows: _first_grams(rows, percent), "gram long, row long"))
+    heads = first.groupBy("gram").agg(F.min("row").alias("head"), F.max("row").alias("last")).where("head != last")
+    groups = first.join(heads.drop("last"), "gram").select("head", "row").distinct() \
+        .join(copies.select(F.col("b").alias("row"), F.col("a").alias("same")), "row", "left") \
+        .select("head", F.coalesce("same", "row").alias("row")).distinct()
+    return saved(groups)
+
+
 def similar_texts(docs: DataFrame, text_column: str = "text", width: int = WIDTH,
                   percent: int = PERCENT) -> tuple[DataFrame, DataFrame]:
     """Group the rows of a stored table, which carry their number in column ``row``.
 
     Texts link when their sets of ``width``-word n-grams have a Jaccard similarity of at least ``percent`` percent.
     Returns the sizes (``row``, ``n_shingles``) of all rows, and ``node``, ``root`` of the rows that have a link:
-    rows are in one group exactly when they have the same root.
+    rows are in one group exactly when they have the same root. Null and empty texts have size 0 and no link.
     """
-    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select("row", F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"))
-    met = saved(texts.mapInArrow(lambda batches: _send_parts(batches, buckets, width, percent),
-                                 "bucket int, kind int, a binary, b binary")
-                .groupBy("bucket").applyInArrow(_meet, "kind int, a long, b long"))
-    sizes = met.where(F.col("kind") == SIZE).select(F.col("a").alias("row"), F.col("b").alias("n_shingles"))
-    families = saved(components(met.where(F.col("kind") == NEAR).select("a", "b"))
-                     .select(F.col("node").alias("row"), F.col("root").alias("family")))
-    blocks = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks")) \
-        .where("blocks > 1")
-    # Small families share a task; of a large one each pair of blocks has its own.
-    other = F.explode(F.when(F.col("blocks").isNull(), F.array(F.lit(-1)))
-                      .otherwise(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    buckets = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
+    packed = saved(texts.mapInArrow(lambda batches: _send(batches, buckets, width), PACKED_SQL)
+                   .groupBy("bucket").applyInArrow(_count, PACKED_SQL))
+    sets = packed.where(F.col("kind") == SETS).mapInArrow(_sets, "row long, n_shingles long, whole long")
+    one = sets.where("n_shingles > 0").groupBy("whole").agg(F.min("row").alias("a"), F.max("row").alias("last")) \
+        .where("a != last").drop("last")
+    copies = saved(sets.join(one, "whole").where("row != a").select("a", F.col("row").alias("b")))
+    groups = _partners(packed, copies, percent).join(sets.drop("whole"), "row")
+    blocks = groups.groupBy("head").agg(F.count("*").alias("members"), F.sum("n_shingles").alias("grams")) \
+        .where("members > 1").select("head", "members", "grams", F.greatest(
+            F.ceil(F.col("members") / BLOCK_SETS), F.ceil(F.col("grams") / BLOCK_GRAMS)).cast("int").alias("blocks"))
+    blocks = saved(blocks)
+    rows, grams = blocks.agg(F.sum(F.col("members") * F.col("blocks")), F.sum("grams")).first()
+    # Small groups share a task; of a large one each pair of blocks has its own.
+    tasks = 1 + (grams or 0) // BLOCK_GRAMS
+    other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(-1))).otherwise(F.sequence(F.lit(0), F.col("blocks") - 1)))
     own = F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int")
-    placed = families.join(blocks, "family", "left").select("row", "family", own.alias("own"), other.alias("other")) \
+    placed = groups.join(blocks.select("head", "blocks"), "head").select("row", "head", own.alias("own"), other.alias("other")) \
         .where("other = -1 or own != other") \
-        .select("row", "family", F.when(F.col("other") == -1, F.pmod(F.xxhash64("family"), F.lit(buckets)))
-                .otherwise(F.col("family")).alias("part"),
-                F.coalesce(F.least("own", "other"), F.lit(-1)).alias("low"), F.greatest("own", "other").alias("high"))
-    members = texts.join(placed, "row")
-    links = members.groupBy("part", "low", "high").applyInArrow(
-        lambda rows: _join_family(rows, width, percent), "a long, b long")
-    return sizes, components(links.unionAll(met.where(F.col("kind") == SAME).select("a", "b")))
+        .select("row", "head", F.when(F.col("other") == -1, F.pmod(F.xxhash64("head"), F.lit(tasks)))
+                .otherwise(F.col("head")).alias("part"),
+                F.when(F.col("other") == -1, -1).otherwise(F.least("own", "other")).alias("low"),
+                F.when(F.col("other") == -1, -1).otherwise(F.greatest("own", "other")).alias("high"))
+    links = texts.join(F.broadcast(placed) if (rows or 0) <= SMALL_ROWS else placed, "row") \
+        .groupBy("part", "low", "high").applyInArrow(lambda rows: _join_groups(rows, width, percent), "a long, b long")
+    return sets.drop("whole"), components(links.unionAll(copies))
 
 
 def near_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = WIDTH,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -83,6 +84,15 @@ def test_trie_joins_like_all_pairs():
         assert len(set(zip(group, want))) == len(set(group)) == len(set(want))
 
 
+def test_unrelated_sets_that_share_a_passage_join_fast():
+    rng = np.random.default_rng(6)
+    passage = rng.integers(0, 2**63, 100, dtype=np.uint64)
+    sets = [np.unique(np.append(passage, rng.integers(0, 2**63, 200, dtype=np.uint64))) for _ in range(3000)]
+    began = time.perf_counter()
+    assert not list(jaccard_join.join_sets(sets))
+    assert time.perf_counter() - began < 10
+
+
 def test_one_of_each_group_stays(odd_docs):
     kept = jaccard_join.one_of_each(odd_docs)
     assert kept.columns == odd_docs.columns
