@@ -29,7 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.components import components
-from sluice.llm.textarrays import documents, flat_bytes, mix, numbered, slices, word_bounds, word_hashes
+from sluice.llm.textarrays import (bucket_cuts, documents, flat_bytes, mix, numbered, pack, slices, unpack, word_bounds,
+                                   word_hashes)
 from sluice.session import saved
 
 WIDTH = 4
@@ -74,14 +75,6 @@ def prefix_sizes(sizes: np.ndarray, percent: int) -> np.ndarray:
     return sizes - (sizes * percent + 99) // 100 + 1
 
 
-def _pack(values: np.ndarray, kind: type = np.int32) -> bytes:
-    return pa.compress(values.astype(kind).tobytes(), "zstd", asbytes=True) if len(values) else b""
-
-
-def _unpack(data: bytes, size: int, kind: type = np.int32) -> np.ndarray:
-    return np.frombuffer(pa.decompress(data, size * np.dtype(kind).itemsize, "zstd", asbytes=True) if size else b"", kind)
-
-
 def _send(batches: Iterator[pa.RecordBatch], buckets: int, width: int) -> Iterator[pa.RecordBatch]:
     """Rows, sizes and hashes of the sets of each chunk, and by bucket its distinct n-grams with the sets that hold them."""
     def chunk() -> pa.RecordBatch:
@@ -97,11 +90,11 @@ def _send(batches: Iterator[pa.RecordBatch], buckets: int, width: int) -> Iterat
         start = np.flatnonzero(np.append(True, gram[1:] != gram[:-1])[:len(gram)])
         ends = np.append(start, len(gram))
         gram = gram[start]
-        cut = np.searchsorted(gram >> np.uint64(32), np.arange(buckets + 1, dtype=np.uint64) * np.uint64(2**32 // buckets + 1))
-        out = [{"bucket": sent % buckets, "chunk": number, "kind": SETS, "a": row.tobytes(), "b": _pack(size, np.int64),
+        cut = bucket_cuts(gram, buckets)
+        out = [{"bucket": sent % buckets, "chunk": number, "kind": SETS, "a": row.tobytes(), "b": pack(size, np.int64),
                 "c": whole.tobytes()}]
-        out += [{"bucket": k, "chunk": number, "kind": GRAMS, "a": gram[a:b].tobytes(), "b": _pack(np.diff(ends[a:b + 1])),
-                 "c": _pack(at[ends[a]:ends[b]])} for k, (a, b) in enumerate(zip(cut, cut[1:])) if b > a]
+        out += [{"bucket": k, "chunk": number, "kind": GRAMS, "a": gram[a:b].tobytes(), "b": pack(np.diff(ends[a:b + 1])),
+                 "c": pack(at[ends[a]:ends[b]])} for k, (a, b) in enumerate(zip(cut, cut[1:])) if b > a]
         return pa.RecordBatch.from_pylist(out, PACKED)
 
     rows, sizes, hashes, grams, held, sent = [], [], [], [], 0, 0
@@ -126,15 +119,15 @@ def _count(packed: pa.Table) -> pa.Table:
     out, asked = [row for row in rows if row["kind"] == SETS], [row for row in rows if row["kind"] == GRAMS]
     if asked:
         grams = [np.frombuffer(row["a"], np.uint64) for row in asked]
-        counts = [_unpack(row["b"], len(gram)) for gram, row in zip(grams, asked)]
+        counts = [unpack(row["b"], len(gram)) for gram, row in zip(grams, asked)]
         _, place = np.unique(np.concatenate(grams), return_inverse=True)
         times = np.bincount(place, np.concatenate(counts)).astype(np.int64)[place]
         for gram, count, row, found in zip(grams, counts, asked, np.split(times, np.cumsum([len(g) for g in grams])[:-1])):
             shared = found > 1
             if shared.any():
-                at = _unpack(row["c"], int(count.sum()))[np.repeat(shared, count)]
-                out.append(row | {"a": gram[shared].tobytes(), "b": _pack(count[shared]), "c": _pack(at),
-                                  "d": _pack(found[shared], np.int64)})
+                at = unpack(row["c"], int(count.sum()))[np.repeat(shared, count)]
+                out.append(row | {"a": gram[shared].tobytes(), "b": pack(count[shared]), "c": pack(at),
+                                  "d": pack(found[shared], np.int64)})
     return pa.Table.from_pylist(out, PACKED)
 
 
@@ -142,15 +135,15 @@ def _first_grams(packed: pa.Table, percent: int) -> pa.Table:
     """The shared n-grams among the first ones of each set of a chunk, from the rarest on."""
     rows, (sets,) = packed.to_pylist(), packed.filter(pa.compute.equal(packed["kind"], SETS)).to_pylist()
     number = np.frombuffer(sets["a"], np.int64)
-    size = _unpack(sets["b"], len(number), np.int64)
+    size = unpack(sets["b"], len(number), np.int64)
     gram, at, times = [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
     for row in rows:
         if row["kind"] == GRAMS:
             found = np.frombuffer(row["a"], np.uint64)
-            count = _unpack(row["b"], len(found))
+            count = unpack(row["b"], len(found))
             gram.append(np.repeat(found, count))
-            at.append(_unpack(row["c"], int(count.sum())))
-            times.append(np.repeat(_unpack(row["d"], len(found), np.int64), count))
+            at.append(unpack(row["c"], int(count.sum())))
+            times.append(np.repeat(unpack(row["d"], len(found), np.int64), count))
     gram, at, times = np.concatenate(gram), np.concatenate(at), np.concatenate(times)
     order = np.lexsort((gram, times, at))
     gram, at = gram[order], at[order]
@@ -165,7 +158,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in batch.to_pylist():
             number = np.frombuffer(row["a"], np.int64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(number), pa.array(_unpack(row["b"], len(number), np.int64)),
+                [pa.array(number), pa.array(unpack(row["b"], len(number), np.int64)),
                  pa.array(np.frombuffer(row["c"], np.int64))], ["row", "n_shingles", "whole"])
 
 

@@ -64,15 +64,16 @@ def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_bounds(data: np.ndarray, offsets: np.ndarray,
+                between: np.ndarray = WHITE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word, and the number of the first word of each text.
 
-    A word is a run of bytes other than blank and the control characters 9 to 13.
+    A word is a run of bytes other than those marked in ``between``: blank and the control characters 9 to 13.
     """
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     solid = np.zeros(len(data) + 2, bool)
-    solid[1:-1] = ~WHITE[data]
+    solid[1:-1] = ~between[data]
     starts = np.flatnonzero(solid[1:-1] & (edge[:-1] | ~solid[:-2]))
     ends = np.flatnonzero(solid[1:-1] & (edge[1:] | ~solid[2:])) + 1
     return starts, ends, np.searchsorted(starts, offsets)
@@ -107,6 +108,21 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
+def pack(values: np.ndarray, kind: type = np.int32) -> bytes:
+    """Numbers as compressed bytes."""
+    return pa.compress(values.astype(kind).tobytes(), "zstd", asbytes=True) if len(values) else b""
+
+
+def unpack(data: bytes, size: int, kind: type = np.int32) -> np.ndarray:
+    """The ``size`` numbers that ``pack`` has stored."""
+    return np.frombuffer(pa.decompress(data, size * np.dtype(kind).itemsize, "zstd", asbytes=True) if size else b"", kind)
+
+
+def bucket_cuts(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """Where the hashes of each bucket begin, and where the last ends, in ascending hashes."""
+    return np.searchsorted(hashes >> np.uint64(32), np.arange(buckets + 1, dtype=np.uint64) * np.uint64(2**32 // buckets + 1))
+
+
 def ragged(values: pa.Array | np.ndarray, offsets: np.ndarray) -> pa.Array:
     """List array whose rows are the stretches of ``values`` between the offsets."""
     return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values))
