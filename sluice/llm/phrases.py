@@ -4,10 +4,10 @@ Texts form a weighted de Bruijn graph. Its edges are the longest phrases (four w
 words to their last three. Only edges are counted over the corpus. A shorter phrase is a node, or the start of one: it
 occurs as often as the flow that leaves it, plus once for each piece of text that ends with it.
 
-A phrase can only be common if all pairs of words in it are. So a first pass counts words and pairs, and keeps one bit for
-those that may be common enough. The second pass cuts the pieces at all other pairs. What is left of a piece is a path
-through the graph without rare branches; a chunk of texts sends equal paths once, with their number, and they are taken
-apart into edges and ends after they have been added up.
+A phrase can only be common if all shorter phrases in it are. So the first passes count words, pairs and triples, and keep
+one bit for those that may be common enough. The last pass cuts the pieces at all other pairs and triples. What is left of a
+piece are paths through the graph without rare branches. A chunk of texts sends equal paths once, with their number, and
+they are taken apart into edges and ends after they have been added up.
 """
 
 from __future__ import annotations
@@ -31,14 +31,20 @@ ABSORBED_PERCENT = 80
 TOP = 2000
 CHUNK_WORDS = 500_000
 BUCKET_BYTES = 6_000_000  # of text whose pairs one bucket counts
-FILTER_BITS = 2**26  # of the filter of common words and pairs, whatever the size of the corpus
+FILTER_BITS = 2**26  # of the filter of common phrases, whatever the size of the corpus
 PATH_WORDS = 60
+CHUNK_PATHS = 800_000
+PATHS = ["lang", "path", "shared", "times"]
 CUT = np.zeros(256, bool)  # bytes that end a piece
 CUT[[*b".,;:!?", *range(10, 14)]] = True
 BETWEEN = CUT.copy()
 BETWEEN[[9, 32]] = True
 
 
+def _hashes(langs: pa.Array) -> np.ndarray:
+    return np.array([int.from_bytes(blake2b(lang.encode(), digest_size=8).digest(), "little") for lang in langs.to_pylist()], np.uint64)
+
+
 def _words(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Bytes of all texts, and of each word its start, end, text and hash, and whether it begins a piece.
 
@@ -48,32 +54,50 @@ def _words(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     starts, ends, first = word_bounds(data, offsets, BETWEEN)
     text = np.repeat(np.arange(part.num_rows), np.diff(first))
     langs = part["lang"].dictionary_encode()
-    salt = np.array([int.from_bytes(blake2b(lang.encode(), digest_size=8).digest(), "little")
-                     for lang in langs.dictionary.to_pylist()] or [0], np.uint64)
-    words = mix(word_hashes(data, starts, ends) + salt[langs.indices.to_numpy()][text])
+    words = mix(word_hashes(data, starts, ends) + _hashes(langs.dictionary)[langs.indices.to_numpy()][text])
     cuts = np.append(0, np.cumsum(CUT[data]))
     begins = np.append(True, (text[1:] != text[:-1]) | (cuts[starts[1:]] != cuts[ends[:-1]]))[:len(words)]
     return data, starts, ends, text, words, begins
 
 
-def _pairs(words: np.ndarray) -> np.ndarray:
-    """Hash of each word with the next one."""
-    return mix(words[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:])
+def _next(grams: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Hash of each phrase with one of the words after it."""
+    return mix(grams * np.uint64(0x9E3779B97F4A7C15) + words)
+
+
+def _place(keys: np.ndarray, bits: int) -> np.ndarray:
+    """Bit of each hash in the filter; hashes in ascending order have theirs in ascending order."""
+    return ((keys >> np.uint64(32)) * np.uint64(bits) >> np.uint64(32)).astype(np.int64)
+
+
+def _common(keys: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Whether the filter has a bit for each hash."""
+    place = _place(keys, 8 * (len(marks) - 1))
+    return marks[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1 == 1
+
 
+def _send(batches: Iterator[pa.RecordBatch], buckets: int, marks: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """How often words and pairs occur in each chunk, by bucket; given their filter, triples of common pairs.
 
-def _send(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    """How often the words and pairs of each chunk occur, by bucket."""
+    The upper half of the hashes is enough for a filter, and their differences pack well.
+    """
     def chunk() -> pa.RecordBatch:
-        key, count = np.unique(np.concatenate(keys), return_counts=True)
-        cut = bucket_cuts(key, buckets)
+        key, count = np.unique(np.concatenate(keys) >> np.uint64(32), return_counts=True)
+        cut = bucket_cuts(key << np.uint64(32), buckets)
         return pa.RecordBatch.from_pylist(
-            [{"bucket": k, "keys": key[a:b].tobytes(), "counts": pack(count[a:b])} for k, (a, b) in enumerate(zip(cut, cut[1:])) if b > a],
-            pa.schema([("bucket", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())]))
+            [{"bucket": k, "size": b - a, "keys": pack(np.diff(key[a:b], prepend=np.uint64(0)), np.uint32), "counts": pack(count[a:b])}
+             for k, (a, b) in enumerate(zip(cut.tolist(), cut[1:].tolist())) if b > a],
+            pa.schema([("bucket", pa.int32()), ("size", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())]))
 
     keys, held = [], 0
     for part in slices(batches):
         *_, words, begins = _words(part)
-        keys += [words, _pairs(words)[~begins[1:]]]
+        pairs, inside = _next(words[:-1], words[1:]), ~begins[1:]
+        if marks is None:
+            keys += [words, pairs[inside]]
+        else:
+            inside &= _common(pairs, marks)
+            keys.append(_next(pairs[:-1], words[2:])[inside[:-1] & inside[1:]])
         held += len(words)
         if held > CHUNK_WORDS:
             yield chunk()
@@ -82,17 +106,13 @@ def _send(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Record
         yield chunk()
 
 
-def _place(keys: np.ndarray, bits: int) -> np.ndarray:
-    """Bit of each key in the filter; keys in ascending order have theirs in ascending order."""
-    return ((keys >> np.uint64(32)) * np.uint64(bits) >> np.uint64(32)).astype(np.int64)
-
-
-def _common(rows: pa.Table, least: int, bits: int) -> pa.Table:
+def _stretch(rows: pa.Table, least: int, bits: int) -> pa.Table:
     """The stretch of the filter that one bucket fills."""
-    keys = [np.frombuffer(keys, np.uint64) for keys in rows["keys"].to_pylist()]
-    counts = np.concatenate([unpack(data, len(key)) for key, data in zip(keys, rows["counts"].to_pylist())])
-    key, place = np.unique(np.concatenate(keys), return_inverse=True)
-    place = _place(key[np.bincount(place, counts) >= least], bits)
+    rows = rows.to_pylist()
+    keys = np.concatenate([np.cumsum(unpack(row["keys"], row["size"], np.uint32), dtype=np.uint64) for row in rows])
+    key, place = np.unique(keys, return_inverse=True)
+    place = _place(key[np.bincount(place, np.concatenate([unpack(row["counts"], row["size"]) for row in rows])) >= least]
+                   << np.uint64(32), bits)
     if not len(place):
         return pa.table({"first": pa.array([], pa.int64()), "bytes": pa.array([], pa.binary())})
     first = int(place[0]) // 8
@@ -102,90 +122,117 @@ def _common(rows: pa.Table, least: int, bits: int) -> pa.Table:
 
 
 def _filter(texts: DataFrame, least: int) -> np.ndarray:
-    """One bit for each word and pair that occurs ``least`` times; others may share it, which costs time but no result."""
+    """One bit for each phrase of up to three words that occurs ``least`` times.
+
+    Others may share a bit, which costs time but changes no result.
+    """
     buckets = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
-    bits = FILTER_BITS
+    bits, known = FILTER_BITS, None
     marks = np.zeros(bits // 8 + 1, np.uint8)
-    found = texts.mapInArrow(lambda batches: _send(batches, buckets), "bucket int, keys binary, counts binary") \
-        .groupBy("bucket").applyInArrow(lambda rows: _common(rows, least, bits), "first long, bytes binary")
-    for first, data in found.toLocalIterator():  # at most FILTER_BITS in all
-        marks[first:first + len(data)] |= np.frombuffer(data, np.uint8)
+    for _ in range(2):
+        found = texts.mapInArrow(lambda batches: _send(batches, buckets, known and known.value),
+                                 "bucket int, size int, keys binary, counts binary") \
+            .groupBy("bucket").applyInArrow(lambda rows: _stretch(rows, least, bits), "first long, bytes binary")
+        for first, data in found.collect():  # at most FILTER_BITS in all
+            marks[first:first + len(data)] |= np.frombuffer(data, np.uint8)
+        known = texts.sparkSession.sparkContext.broadcast(marks)
     return marks
 
 
+def _cut_paths(words: np.ndarray, begins: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word of each path, the one after its last, and how many of its last words the next path repeats."""
+    pairs = _next(words[:-1], words[1:])
+    begins = begins.copy()
+    begins[1:] |= ~_common(pairs, marks)
+    turns = np.zeros(len(words), bool)  # middle words of rare triples end one path and begin another
+    turns[1:-1] = ~begins[1:-1] & ~begins[2:] & ~_common(_next(pairs[:-1], words[2:]), marks)
+    first = np.flatnonzero(begins | turns)
+    shared = np.append(turns[first[1:]], False).astype(np.int64)
+    stop = np.append(first[1:], len(words)) + shared
+    kept = (stop - first > 1) | _common(words[first], marks)
+    first, stop, shared = first[kept], stop[kept], shared[kept]
+    # Long paths are cut so that each edge is in one part.
+    parts = np.maximum(1, -(-(stop - first - LONGEST + 1) // PATH_WORDS))
+    place = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    last = place == np.repeat(parts, parts) - 1
+    first = np.repeat(first, parts) + PATH_WORDS * place
+    return first, np.where(last, np.repeat(stop, parts), first + PATH_WORDS + LONGEST - 1), \
+        np.where(last, np.repeat(shared, parts), LONGEST - 1)
+
+
 def _paths(batches: Iterator[pa.RecordBatch], marks: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Paths of each chunk with their number, and whether the piece ends there; the path of null counts all words."""
-    def common(keys: np.ndarray) -> np.ndarray:
-        place = _place(keys, 8 * (len(marks) - 1))
-        return marks[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1 == 1
+    """Paths of each chunk with their number; the path of null counts all words of a language."""
+    def merged() -> tuple[np.ndarray, pa.Table, np.ndarray]:
+        key, one, place = np.unique(np.concatenate([part[0] for part in held]), return_index=True, return_inverse=True)
+        rows = pa.concat_tables([part[1] for part in held]).take(one)
+        return key, rows, np.bincount(place, np.concatenate([part[2] for part in held]), len(key)).astype(np.int64)
 
+    def chunk() -> pa.RecordBatch:
+        _, rows, times = merged()
+        return pa.RecordBatch.from_arrays([*(column.combine_chunks() for column in rows.columns), pa.array(times)], PATHS)
+
+    held, size = [], 0
     for part in slices(batches):
         data, starts, ends, text, words, begins = _words(part)
         if not len(words):
             continue
-        begins[1:] |= ~common(_pairs(words))
-        first = np.flatnonzero(begins)
-        size = np.diff(np.append(first, len(words)))
-        kept = (size > 1) | common(words[first])
-        first, size = first[kept], size[kept]
-        # Long paths are cut so that each edge is in one part, and the last part has the end.
-        parts = np.maximum(1, -(-(size - LONGEST + 1) // PATH_WORDS))
-        place = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-        last = place == np.repeat(parts, parts) - 1
-        stop = np.repeat(first + size, parts)
-        first = np.repeat(first, parts) + PATH_WORDS * place
-        stop = np.where(last, stop, first + PATH_WORDS + LONGEST - 1)
-        whole = np.zeros(len(first), np.uint64)
+        first, stop, shared = _cut_paths(words, begins, marks)
+        whole = mix(shared.astype(np.uint64))
         for k in range(int((stop - first).max(initial=0))):
             more = np.flatnonzero(first + k < stop)
-            whole[more] = mix(whole[more] * np.uint64(31) + words[first[more] + k])
-        _, one, count = np.unique(whole * np.uint64(2) + last, return_index=True, return_counts=True)
-        low, langs = LOWER[data].tobytes(), part["lang"].to_pylist()
+            whole[more] = _next(whole[more], words[first[more] + k])
+        whole, one, count = np.unique(whole, return_index=True, return_counts=True)
+        low = LOWER[data].tobytes()
         path = [b" ".join(low[a:b].split()) for a, b in zip(starts[first[one]].tolist(), ends[stop[one] - 1].tolist())]
-        lang, total = np.unique(np.array(langs, object)[text].astype(str), return_counts=True)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([langs[k] for k in text[first[one]].tolist()] + lang.tolist(), pa.string()),
-             pa.array([p.decode() for p in path] + [None] * len(lang), pa.string()),
-             pa.array(np.append(last[one], np.ones(len(lang), bool))), pa.array(np.append(count, total))],
-            ["lang", "path", "ends", "times"])
-
-
-def _sums(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("lang", "words").agg(F.sum("times").alias("times"))
+        langs = part["lang"].take(pa.array(text[first[one]]))
+        totals = part["lang"].take(pa.array(text)).value_counts()
+        rows = pa.table([pa.concat_arrays([langs, totals.field("values")]),
+                         pa.concat_arrays([pa.array(path, pa.binary()).cast(pa.string()), pa.nulls(len(totals), pa.string())]),
+                         pa.array(np.append(shared[one], np.zeros(len(totals), np.int64)))], PATHS[:3])
+        held.append((np.append(whole, _hashes(totals.field("values"))), rows, np.append(count, totals.field("counts").to_numpy())))
+        size += len(rows)
+        if size > CHUNK_PATHS:
+            held = [merged()]
+            size = len(held[0][0])
+            if size > CHUNK_PATHS // 2:
+                yield chunk()
+                held, size = [], 0
+    if held:
+        yield chunk()
 
 
 def phrase_counts(docs: DataFrame, text_column: str = "text", lang_column: str = "lang",
                   least: int = LEAST) -> tuple[DataFrame, DataFrame]:
-    """Occurrences ``times`` of all phrases (``lang``, ``words``) of up to four words that occur ``least`` times, and the
-    number ``n`` of words per ``lang``."""
+    """Occurrences ``times`` of all phrases (``lang``, ``phrase``) of up to four words (``size``) that occur ``least``
+    times, and the number ``n`` of words per ``lang``."""
     texts = docs.select(F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"),
                         F.coalesce(F.col(lang_column).cast("string"), F.lit("und")).alias("lang"))
     marks = docs.sparkSession.sparkContext.broadcast(_filter(texts, least))
-    paths = saved(texts.mapInArrow(lambda batches: _paths(batches, marks.value), "lang string, path string, ends boolean, times long")
-                  .groupBy("lang", "path", "ends").agg(F.sum("times").alias("times")))
-    words = F.split("path", " ")
-    split = paths.where("path is not null").select("lang", words.alias("words"), "ends", "times")
-    edges = F.when(F.size("words") >= LONGEST, F.transform(
-        F.sequence(F.lit(1), F.size("words") - (LONGEST - 1)), lambda k: F.slice("words", k, LONGEST)))
-    ends = F.when(F.col("ends"), F.filter(F.array(*(
-        F.when(F.size("words") >= size, F.slice("words", F.size("words") - (size - 1), size)) for size in range(1, LONGEST))),
-        lambda end: end.isNotNull()))
-    none = F.array().cast("array<array<string>>")
-    counted = saved(_sums(split.select("lang", F.explode(F.concat(F.coalesce(edges, none), F.coalesce(ends, none))).alias("words"),
-                                       "times")))
+    paths = saved(texts.mapInArrow(lambda batches: _paths(batches, marks.value), "lang string, path string, shared long, times long")
+                  .groupBy("lang", "path", "shared").agg(F.sum("times").alias("times")))
+    split = paths.where("path is not null").select("lang", F.split("path", " ").alias("words"), "shared", "times")
+    phrase = lambda start, size: F.struct(F.array_join(F.slice("words", start, size), " ").alias("phrase"), F.lit(size).alias("size"))
+    edges = F.transform(F.sequence(F.lit(1), F.size("words") - (LONGEST - 1)), lambda k: phrase(k, LONGEST))
+    ends = F.array(*(F.when((F.size("words") >= size) & (F.col("shared") < size), phrase(F.size("words") - (size - 1), size))
+                     for size in range(1, LONGEST)))
+    counted = saved(split.select("lang", "times", F.inline(F.filter(
+        F.when(F.size("words") >= LONGEST, F.concat(edges, ends)).otherwise(ends), lambda found: found.isNotNull())))
+        .groupBy("lang", "phrase", "size").agg(F.sum("times").alias("times")))
     # From the edges down to single words: what flows out of a node, and what ends there.
-    levels = [counted.where(F.size("words") == LONGEST)]
+    levels = [counted.where(F.col("size") == LONGEST)]
     for size in range(LONGEST - 1, 0, -1):
-        flow = levels[-1].select("lang", F.slice("words", 1, size).alias("words"), "times")
-        levels.append(_sums(flow.unionAll(counted.where(F.size("words") == size))))
-    found = saved(reduce(DataFrame.unionAll, levels).where(F.col("times") >= least))
-    return found, paths.where("path is null").select("lang", F.col("times").alias("n"))
+        flow = levels[-1].select("lang", F.substring_index("phrase", " ", size).alias("phrase"), F.lit(size).alias("size"), "times")
+        levels.append(flow.unionByName(counted.where(F.col("size") == size))
+                      .groupBy("lang", "phrase", "size").agg(F.sum("times").alias("times")))
+    found = saved(reduce(DataFrame.unionByName, levels).where(F.col("times") >= least))
+    return found, paths.where("path is null").groupBy("lang").agg(F.sum("times").alias("n"))
 
 
-def _inside(words: Column) -> Column:
+def _inside(phrase: Column, size: Column) -> Column:
     """All phrases of two words or more that lie inside a longer one."""
-    return F.flatten(F.transform(F.sequence(F.lit(2), F.size(words) - 1), lambda size: F.transform(
-        F.sequence(F.lit(1), F.size(words) - size + 1), lambda at: F.slice(words, at, size))))
+    words = F.split(phrase, " ")
+    return F.flatten(F.transform(F.sequence(F.lit(2), size - 1), lambda length: F.transform(
+        F.sequence(F.lit(1), size - length + 1), lambda at: F.array_join(F.slice(words, at, length), " "))))
 
 
 def collocations(docs: DataFrame, text_column: str = "text", lang_column: str = "lang", least: int = LEAST,
@@ -200,20 +247,20 @@ def collocations(docs: DataFrame, text_column: str = "text", lang_column: str =
     """
     counts, sizes = phrase_counts(docs, text_column, lang_column, least)
     exact = lambda name: F.col(name).cast("decimal(38,0)")
-    phrases = counts.where(F.size("words") > 1).withColumnRenamed("times", "a")
-    cuts = phrases.select("lang", "words", "a", F.explode(F.sequence(F.lit(1), F.size("words") - 1)).alias("k")) \
-        .select("*", F.slice("words", F.lit(1), F.col("k")).alias("left"),
-                F.slice("words", F.col("k") + 1, F.size("words") - F.col("k")).alias("right"))
-    part = lambda name, times: counts.select("lang", F.col("words").alias(name), F.col("times").alias(times))
+    phrases = counts.where("size > 1").withColumnRenamed("times", "a")
+    cuts = phrases.select("*", F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("k")).select(
+        "lang", "phrase", "a", "k", F.expr("substring_index(phrase, ' ', k)").alias("left"),
+        F.expr("substring_index(phrase, ' ', k - size)").alias("right"))
+    part = lambda name, times: counts.select("lang", F.col("phrase").alias(name), F.col("times").alias(times))
     scored = cuts.join(part("left", "l"), ["lang", "left"]).join(part("right", "r"), ["lang", "right"]) \
         .withColumns({name: exact(name) for name in ("a", "l", "r")}) \
         .withColumn("score", F.expr("2000000 * a div (l + r)")) \
-        .groupBy("lang", "words").agg(F.min(F.struct("score", "k", "l", "r", "a")).alias("cut")).select("lang", "words", "cut.*")
-    longer = phrases.where(F.size("words") > 2).select("lang", F.explode(_inside(F.col("words"))).alias("words"), "a") \
-        .groupBy("lang", "words").agg(F.max("a").cast("decimal(38,0)").alias("around"))
-    left = scored.join(longer, ["lang", "words"], "left") \
+        .groupBy("lang", "phrase").agg(F.min(F.struct("score", "k", "l", "r", "a")).alias("cut")).select("lang", "phrase", "cut.*")
+    longer = phrases.where("size > 2").select("lang", F.explode(_inside(F.col("phrase"), F.col("size"))).alias("phrase"), "a") \
+        .groupBy("lang", "phrase").agg(F.max("a").cast("decimal(38,0)").alias("around"))
+    left = scored.join(longer, ["lang", "phrase"], "left") \
         .where(F.coalesce(100 * F.col("around") < ABSORBED_PERCENT * F.col("a"), F.lit(True))) \
-        .select("lang", F.array_join("words", " ").alias("phrase"), *(F.col(name).cast("long") for name in ("a", "l", "r", "score")))
+        .select("lang", "phrase", *(F.col(name).cast("long") for name in ("a", "l", "r", "score")))
     # The best of each share of a language first, so that no task sorts a whole language.
     order = F.desc("score"), F.desc("a"), F.asc("phrase")
     share = F.pmod(F.xxhash64("phrase"), F.lit(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))))

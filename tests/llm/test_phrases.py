@@ -60,6 +60,7 @@ def test_long_paths_ties_and_a_full_filter(spark, monkeypatch, bits):
     """Made-up texts of few words: pieces longer than a path, equal scores, and a filter that lets everything through."""
     monkeypatch.setattr(phrases, "FILTER_BITS", bits)
     monkeypatch.setattr(phrases, "CHUNK_WORDS", 300)
+    monkeypatch.setattr(phrases, "CHUNK_PATHS", 100)
     rng = random.Random(2)
     rows = [(rng.choice(["en", "de", None]), "".join(
         rng.choice(["a", "B", "b", "é", "É", "new york", "x"]) + rng.choice([" "] * 30 + ["\t", "  ", ", ", "\n", " . "])
