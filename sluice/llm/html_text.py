@@ -2,8 +2,9 @@
 
 The standard library's HTML parser streams events; each stretch of text between block tags forms a line with its
 characters and tags. The ratios of characters to tags are smoothed along the page by a Gaussian and a threshold
-separates lines that belong to running text. The innermost element that holds these lines is the article. Its blocks are returned in page order, short ones too, without parts that markup declares to be
-something else: navigation, forms, asides, notices, adverts, comments.
+separates lines that belong to running text. The innermost element that holds these lines is the article. Its blocks are
+returned in page order, short ones too, without parts that markup declares to be something else: navigation, forms, asides,
+notices, adverts, comments. Headings and inline elements belong to the text around them, whatever their class or id.
 """
 
 from __future__ import annotations
@@ -33,7 +34,8 @@ CLOSES_PARAGRAPH = frozenset(
 ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
             "th": ("td", "th"), "option": ("option",)}
 SCOPES = frozenset("ul ol dl table div section article main aside nav form body".split())
-# Words in a class, id or role that name parts which are not the article.
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+# Words in a class or role, or whole ids, that name parts which are not the article.
 ASIDE_WORDS = frozenset(
     "ad ads adv advert adverts advertisement advertising banner sponsor sponsored promo promoted promotion cookie "
     "cookies consent gdpr notice notices alert popup modal overlay newsletter subscribe subscription signup login "
@@ -48,6 +50,7 @@ _NAME_PARTS = re.compile(r"[a-z]+|[A-Z]+(?![a-z])|[A-Z][a-z]+")
 _MAIN = ("main", "article")
 SENTENCE = 60  # characters from which a line without links counts as running text wherever it stands
 LABEL = 25  # characters that the links of a menu have at most, on average
+MENU, MENU_INSIDE = 3, 6  # links that a menu has at least; inside a declared article a few links may be a list of its own
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
@@ -60,7 +63,8 @@ class Lines(HTMLParser):
         self.parents, self.tags, self.marks = [-1], ["page"], [PLAIN]
         self.lines: list[tuple[str, int, int, int]] = []  # text, tags, link characters, element
         self.pieces: list[str] = []
-        self.count = self.linked = self.links = 0
+        self.count = self.linked = 0
+        self.link = -1  # number of open elements around the open link
 
     def finish_line(self) -> None:
         text = " ".join("".join(self.pieces).split())
@@ -71,6 +75,8 @@ class Lines(HTMLParser):
 
     def _leave(self, depth: int) -> None:
         self.finish_line()
+        if depth < self.link:
+            self.link = -1  # the end of its block ends a link
         del self.open[depth:]
 
     def _implied_end(self, tag: str) -> None:
@@ -87,7 +93,7 @@ class Lines(HTMLParser):
         self.count += 1
         aside = self._aside(tag, dict(attrs)) if attrs or tag in HIDDEN or tag in ("header", "form") else PLAIN
         if tag == "a":
-            self.links += 1
+            self.link = len(self.open) if any(name == "href" for name, _ in attrs) else -1
         if tag in INLINE and not aside:
             return
         self.finish_line()
@@ -105,16 +111,18 @@ class Lines(HTMLParser):
             return HIDE
         if tag == "header":
             return PLAIN if any(name in _MAIN for name, _ in self.open) else HIDE
-        if tag in ("html", "body", *_MAIN):
+        if tag in ("html", "body", *_MAIN, *HEADINGS) or tag in INLINE:
             return PLAIN
-        named = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
-        words = {part.lower() for part in _NAME_PARTS.findall(named)} & ASIDE_WORDS
+        # Ids are often made from headings, so only a whole one says something.
+        names = [_NAME_PARTS.findall(name) for name in f"{attrs.get('class') or ''} {attrs.get('role') or ''}".split()]
+        words = {part.lower() for parts in names if len(parts) <= 3 for part in parts}
+        words = (words | {(attrs.get("id") or "").strip().lower()}) & ASIDE_WORDS
         return OTHER if words & OTHER_TEXTS else NAMED if words or tag == "form" else PLAIN
 
     def handle_endtag(self, tag: str) -> None:
         self.count += 1
         if tag == "a":
-            self.links = max(0, self.links - 1)
+            self.link = -1
         for depth in range(len(self.open) - 1, -1, -1):
             if self.open[depth][0] == tag:
                 return self._leave(depth)
@@ -124,7 +132,7 @@ class Lines(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         self.pieces.append(data)
-        if self.links:
+        if self.link >= 0:
             self.linked += len(data.strip())
 
 
@@ -180,12 +188,12 @@ def asides(parser: Lines) -> list[int]:
     return _inherited(parser, [PLAIN if mark in (NAMED, OTHER) and frames(k) else mark for k, mark in enumerate(parser.marks)])
 
 
-def menus(lines: list[tuple[str, int, int, int]], linked: np.ndarray) -> np.ndarray:
-    """Which lines belong to a menu: three or more in a row that are links with short labels."""
+def menus(lines: list[tuple[str, int, int, int]], linked: np.ndarray, least: int) -> np.ndarray:
+    """Which lines belong to a menu: ``least`` or more in a row that are links with short labels."""
     found = np.zeros(len(lines), bool)
     edges = np.flatnonzero(np.diff(np.concatenate([[0], linked, [0]])))
     for a, b in zip(edges[::2], edges[1::2]):
-        found[a:b] = b - a >= 3 and sum(len(line[0]) for line in lines[a:b]) <= LABEL * (b - a)
+        found[a:b] = b - a >= least and sum(len(line[0]) for line in lines[a:b]) <= LABEL * (b - a)
     return found
 
 
@@ -219,7 +227,8 @@ def main_text(html: str | None, share: float = 0.8) -> str:
     for element in range(region + 1, len(held)):
         inside[element] = inside[parser.parents[element]]
     lines = [line for line in lines if inside[line[3]]]
-    menu = menus(lines, np.array([line[2] > 0.5 * len(line[0]) for line in lines], int))
+    menu = menus(lines, np.array([line[2] > 0.5 * len(line[0]) for line in lines], int),
+                 MENU_INSIDE if parser.tags[region] in _MAIN else MENU)
     return " ".join(line[0] for line, drop in zip(lines, menu)
                     if not drop or line[1] <= 4 and parser.tags[line[3]] in ("p", "h1", "h2", "h3"))
 

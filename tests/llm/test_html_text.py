@@ -58,6 +58,29 @@ def test_links_inside_the_article_stay_but_menus_go():
     assert main_text(html) == f"{LINE}{' '.join(links)} {LINE}Source {LINE}".strip()
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_headings_and_inline_elements_stay_whatever_they_are_called(tag):
+    html = page(f"<{tag}><h1>Title</h1><p>{LINE}</p><h2 id='related-work'>Related work</h2><p>{LINE}</p><h3 id='search' "
+                f"class='search'>Search</h3><section id='comments-on-the-method'><p>We met <a class='social' href='/a'>Anna</a> "
+                f"and <span class='popular'>Bob</span> there.</p><p>{LINE}</p></section></{tag}>")
+    assert main_text(html) == f"Title {LINE}Related work {LINE}Search We met Anna and Bob there. {LINE}".strip()
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+@pytest.mark.parametrize("anchor", ["<a name=top>", "<p><a href='#top'></p>", "<a name=top></a>"])
+def test_unclosed_anchor_is_no_link(tag, anchor):
+    parts = " ".join(f"{k} spoons" for k in range(4))
+    items = "".join(f"<li>{k} spoons</li>" for k in range(4))
+    html = (f"<html><body>{anchor}<div class='masthead'>Site name</div><{tag}><h1>Title</h1><ul>{items}</ul><p>{LINE}</p><p>{LINE}</p>"
+            f"</{tag}><div class='footer'>Imprint</div></body></html>")
+    assert main_text(html) == f"Title {parts} {LINE}{LINE}".strip()
+
+
+def test_short_list_of_links_in_the_article_stays():
+    items = "".join(f"<li><a href='/{name}'>{name}</a></li>" for name in ("Anna", "Bob", "Carl"))
+    assert main_text(page(f"<article><p>{LINE}</p><ul>{items}</ul><p>{LINE}</p></article>")) == f"{LINE}Anna Bob Carl {LINE}".strip()
+
+
 def test_deep_and_long_pages():
     assert main_text("<div>" * 20_000 + LINE) == LINE.strip()
     many = "<article>" + f"<p>{LINE}</p>" * 20_000 + "</article>"
