@@ -29,8 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.components import components
-from sluice.llm.textarrays import (bucket_cuts, documents, flat_bytes, mix, numbered, pack, slices, unpack, word_bounds,
-                                   word_hashes)
+from sluice.llm.textarrays import (bucket_cuts, documents, flat_bytes, mix, numbered, pack, pack_hashes, slices, unpack,
+                                   unpack_hashes, word_bounds, word_hashes)
 from sluice.session import saved
 
 WIDTH = 4
@@ -41,9 +41,9 @@ BLOCK_SETS = 1500
 BLOCK_GRAMS = 600_000
 SMALL_ROWS = 1_000_000  # of two numbers each that may be broadcast
 SETS, GRAMS = range(2)  # what a packed row holds
-PACKED = pa.schema([("bucket", pa.int32()), ("chunk", pa.int64()), ("kind", pa.int32()),
+PACKED = pa.schema([("bucket", pa.int32()), ("chunk", pa.int64()), ("kind", pa.int32()), ("size", pa.int32()),
                     *((name, pa.binary()) for name in "abcd")])
-PACKED_SQL = "bucket int, chunk long, kind int, a binary, b binary, c binary, d binary"
+PACKED_SQL = "bucket int, chunk long, kind int, size int, a binary, b binary, c binary, d binary"
 
 
 def shingle_sets(column: pa.Array, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray]:
@@ -93,8 +93,8 @@ def _send(batches: Iterator[pa.RecordBatch], buckets: int, width: int) -> Iterat
         cut = bucket_cuts(gram, buckets)
         out = [{"bucket": sent % buckets, "chunk": number, "kind": SETS, "a": row.tobytes(), "b": pack(size, np.int64),
                 "c": whole.tobytes()}]
-        out += [{"bucket": k, "chunk": number, "kind": GRAMS, "a": gram[a:b].tobytes(), "b": pack(np.diff(ends[a:b + 1])),
-                 "c": pack(at[ends[a]:ends[b]])} for k, (a, b) in enumerate(zip(cut, cut[1:])) if b > a]
+        out += [{"bucket": k, "chunk": number, "kind": GRAMS, "size": b - a, "a": pack_hashes(gram[a:b]),
+                 "b": pack(np.diff(ends[a:b + 1])), "c": pack(at[ends[a]:ends[b]])} for k, (a, b) in enumerate(zip(cut.tolist(), cut[1:].tolist())) if b > a]
         return pa.RecordBatch.from_pylist(out, PACKED)
 
     rows, sizes, hashes, grams, held, sent = [], [], [], [], 0, 0
@@ -118,7 +118,7 @@ def _count(packed: pa.Table) -> pa.Table:
     rows = packed.to_pylist()
     out, asked = [row for row in rows if row["kind"] == SETS], [row for row in rows if row["kind"] == GRAMS]
     if asked:
-        grams = [np.frombuffer(row["a"], np.uint64) for row in asked]
+        grams = [unpack_hashes(row["a"], row["size"]) for row in asked]
         counts = [unpack(row["b"], len(gram)) for gram, row in zip(grams, asked)]
         _, place = np.unique(np.concatenate(grams), return_inverse=True)
         times = np.bincount(place, np.concatenate(counts)).astype(np.int64)[place]
@@ -126,7 +126,7 @@ def _count(packed: pa.Table) -> pa.Table:
             shared = found > 1
             if shared.any():
                 at = unpack(row["c"], int(count.sum()))[np.repeat(shared, count)]
-                out.append(row | {"a": gram[shared].tobytes(), "b": pack(count[shared]), "c": pack(at),
+                out.append(row | {"size": int(shared.sum()), "a": pack_hashes(gram[shared]), "b": pack(count[shared]), "c": pack(at),
                                   "d": pack(found[shared], np.int64)})
     return pa.Table.from_pylist(out, PACKED)
 
@@ -139,7 +139,7 @@ def _first_grams(packed: pa.Table, percent: int) -> pa.Table:
     gram, at, times = [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
     for row in rows:
         if row["kind"] == GRAMS:
-            found = np.frombuffer(row["a"], np.uint64)
+            found = unpack_hashes(row["a"], row["size"])
             count = unpack(row["b"], len(found))
             gram.append(np.repeat(found, count))
             at.append(unpack(row["c"], int(count.sum())))

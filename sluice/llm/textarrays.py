@@ -118,6 +118,18 @@ def unpack(data: bytes, size: int, kind: type = np.int32) -> np.ndarray:
     return np.frombuffer(pa.decompress(data, size * np.dtype(kind).itemsize, "zstd", asbytes=True) if size else b"", kind)
 
 
+def pack_hashes(hashes: np.ndarray) -> bytes:
+    """Ascending 64-bit hashes as compressed bytes: their differences, all first bytes before all second ones and so on."""
+    steps = np.diff(hashes, prepend=np.uint64(0))
+    return pack(steps.view(np.uint8).reshape(-1, 8).T.ravel(), np.uint8)
+
+
+def unpack_hashes(data: bytes, size: int) -> np.ndarray:
+    """The ``size`` hashes that ``pack_hashes`` has stored."""
+    steps = np.ascontiguousarray(unpack(data, 8 * size, np.uint8).reshape(8, -1).T) if size else np.zeros((0, 8), np.uint8)
+    return np.cumsum(steps.view(np.uint64).ravel(), dtype=np.uint64)
+
+
 def bucket_cuts(hashes: np.ndarray, buckets: int) -> np.ndarray:
     """Where the hashes of each bucket begin, and where the last ends, in ascending hashes."""
     return np.searchsorted(hashes >> np.uint64(32), np.arange(buckets + 1, dtype=np.uint64) * np.uint64(2**32 // buckets + 1))
