@@ -3,7 +3,11 @@
 A text that holds a benchmark item of ``m`` characters with at most ``k`` edits shares at least ``m + 1 - q (k + 1)``
 q-grams with it, and their diagonals (place in the text less place in the item) differ by ``k`` at most. Shared
 q-grams are counted per item in bands of diagonals that overlap by half, so every such match lies whole in one band.
-Bands that reach the bound are verified by an alignment that stays inside the band.
+Bands that reach the bound are verified by an alignment that stays inside the band. Items often share an opening or an end;
+so first the last letters of all candidates are aligned at once, then the first ones, and few candidates are left.
+
+Where the bound would fall below one, the q-grams are shorter. Items of less than ``GRAM`` letters are found as whole words,
+without edits.
 
 Texts are compared in lower case with every run of other characters than letters and digits as one blank.
 """
@@ -13,7 +17,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pandas as pd
@@ -21,9 +25,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.textarrays import documents, slices
+from sluice.llm.textarrays import documents, mix, numbered, slices
+from sluice.session import saved
 
 GRAM = 8
+SHORT, SHORT_GRAM = 16, 4  # items of fewer letters use shorter q-grams
+GLANCE = 48  # letters that are aligned first
 EDIT_SHARE = 0.08
 BLOCK_CHARACTERS = 4_000_000
 _BREAK = 1  # stands between texts; no item holds it
@@ -53,10 +60,10 @@ def normalise(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return codes, np.concatenate([[0], np.flatnonzero(codes == _BREAK) + 1]), places
 
 
-def gram_hashes(codes: np.ndarray) -> np.ndarray:
+def gram_hashes(codes: np.ndarray, size: int = GRAM) -> np.ndarray:
     """64-bit hash of the q-gram that starts at each place; pairs of shorter grams make longer ones."""
     grams, length = codes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), 1
-    while length < GRAM:
+    while length < size:
         grams = (grams[:-length] ^ (grams[:-length] >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + grams[length:]
         length *= 2
     return grams ^ (grams >> np.uint64(31))
@@ -84,75 +91,185 @@ def align(item: np.ndarray, text: np.ndarray, low: int, width: int, budget: int)
     return (int(cost[best]), len(item) + low + best) if cost[best] <= budget else None
 
 
+def glance(items: list[np.ndarray], texts: list[np.ndarray], low: np.ndarray, budget: np.ndarray) -> np.ndarray:
+    """Which items may be within their budget: those whose first letters are. Places are meant as in ``align``."""
+    width = 2 * (int(budget.max()) + 1)
+    size = np.array([len(item) for item in items])
+    letters = np.zeros((min(GLANCE, int(size.max())), len(items)), np.uint32)
+    around = np.zeros((len(letters) + width, len(items)), np.uint32)  # 0 matches nothing
+    for k, (item, text, start) in enumerate(zip(items, texts, low.tolist())):
+        part = item[:len(letters)]
+        letters[:len(part), k] = part
+        a, b = max(start, 0), min(start + len(around), len(text))
+        around[a - start:max(a, b) - start, k] = text[a:max(a, b)]
+    ends = low + np.arange(width)[:, None]
+    cost = np.where((ends >= 0) & (ends <= np.array([len(text) for text in texts])), 0, 30_000).astype(np.int16)
+    alive = np.arange(len(items))
+    one, steps, shortest = np.int16(1), np.arange(width, dtype=np.int16)[:, None], int(size.min())
+    for i in range(len(letters)):
+        letter = letters[i]
+        new = cost + (around[i:i + width] != letter)
+        np.minimum(new[:-1], cost[1:] + one, out=new[:-1])
+        new -= steps
+        np.minimum.accumulate(new, 0, out=new)
+        new += steps
+        cost = new if i < shortest else np.where(i < size, new, cost)
+        if i % 4 == 3 or i == len(letters) - 1:
+            left = cost.min(0) <= budget
+            if 2 * left.sum() < len(left) or i == len(letters) - 1:
+                alive, cost, budget, size = alive[left], cost[:, left], budget[left], size[left]
+                letters, around = letters[:, left], around[:, left]
+    return alive
+
+
 @dataclass
 class Benchmark:
     """Q-grams of a block of benchmark items, ready for search."""
 
     ids: pa.Array
     items: list[np.ndarray]
+    gram: int = GRAM
 
     def __post_init__(self) -> None:
-        grams = [gram_hashes(item) for item in self.items]
+        grams = [gram_hashes(item, self.gram) for item in self.items]
         hashes = np.concatenate([*grams, np.zeros(0, np.uint64)])
-        order = np.argsort(hashes, kind="stable")
-        self.hashes = hashes[order]
-        self.item = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
-        self.place = np.concatenate([*(np.arange(len(g)) for g in grams), np.zeros(0, np.int64)])[order]
+        item = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
+        place = np.concatenate([*(np.arange(len(g)) for g in grams), np.zeros(0, np.int64)])
+        order = np.lexsort((place, item, hashes))
+        item, place = item[order], place[order]
+        self.hashes, start, times = np.unique(hashes[order], return_index=True, return_counts=True)
+        # Q-grams that stand in the same items at the same distances, like those of a common opening, form one group, so
+        # that what they have in common with a text is counted once and not for each item.
+        self.base = np.minimum.reduceat(place, start) if len(start) else start
+        place = place - np.repeat(self.base, times)
+        alike = np.add.reduceat(mix((item.astype(np.uint64) << np.uint64(32)) + place.astype(np.uint64)), start) if len(start) else start
+        _, one, self.group = np.unique(alike, return_index=True, return_inverse=True)
+        self.first, self.times, self.item, self.place = start[one], times[one], item, place
         self.sizes = np.array([len(item) for item in self.items], np.int64)
         self.budget = (EDIT_SHARE * self.sizes).astype(np.int64)
-        self.bound = np.maximum(1, self.sizes + 1 - GRAM * (self.budget + 1))
+        self.bound = np.maximum(1, self.sizes + 1 - self.gram * (self.budget + 1))
         self.sieve = np.zeros(1 << _SIEVE_BITS, bool)
         self.sieve[(hashes >> np.uint64(64 - _SIEVE_BITS)).astype(np.int64)] = True
 
+    def _glance(self, item: np.ndarray, text: np.ndarray, low: np.ndarray, bodies: list[np.ndarray]) -> np.ndarray:
+        """Places of the candidates whose last and first letters leave a match possible."""
+        budget, items = self.budget[item], [self.items[i] for i in item.tolist()]
+        bodies = [bodies[t] for t in text.tolist()]
+        # Backwards, the band begins as far from the end of the text as it ends from its start.
+        back = np.array([len(body) for body in bodies], np.int64) - self.sizes[item] - low - 2 * budget - 1
+        left = glance([one[::-1] for one in items], [body[::-1] for body in bodies], back, budget)
+        if len(left):
+            left = left[glance([items[k] for k in left], [bodies[k] for k in left], low[left], budget[left])]
+        return left
+
+    def _candidates(self, codes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Item, text and lowest diagonal of the bands that reach the bound, the fullest first."""
+        grams = gram_hashes(codes, self.gram)
+        at = np.flatnonzero(self.sieve[(grams >> np.uint64(64 - _SIEVE_BITS)).astype(np.int64)])
+        known = np.minimum(np.searchsorted(self.hashes, grams[at]), len(self.hashes) - 1)
+        at, known = (values[self.hashes[known] == grams[at]] for values in (at, known))
+        text, longest = np.searchsorted(starts, at, side="right") - 1, int(self.sizes.max())
+        spread = len(codes) + 2 * longest + 3
+        key = (text * len(self.first) + self.group[known]) * spread + at - starts[text] - self.base[known] + longest
+        key, count = np.unique(key, return_counts=True)
+        group, diagonal = key // spread % len(self.first), key % spread - longest
+        times = self.times[group]
+        hit = np.repeat(self.first[group] - np.cumsum(times) + times, times) + np.arange(times.sum())
+        item = self.item[hit]
+        # Diagonals are never negative with the size of the item added. A step of a band holds one more than the budget.
+        step = (np.repeat(diagonal, times) - self.place[hit] + self.sizes[item]) // (self.budget[item] + 1)
+        key = (np.repeat(key // spread // len(self.first), times) * len(self.items) + item) * spread + step + 1
+        order = np.argsort(key, kind="stable")
+        key, count = key[order], np.repeat(count, times)[order]
+        new = np.flatnonzero(np.append(True, key[1:] != key[:-1])[:len(key)])
+        key, count = key[new], np.add.reduceat(count, new) if len(new) else count
+        # A band is two steps wide: it begins with the step of its hits, or one before.
+        ahead = np.append(count[1:] * (key[1:] == key[:-1] + 1), 0)
+        alone = np.append(True, key[1:] != key[:-1] + 1)[:len(key)]
+        key, count = np.append(key, key[alone] - 1), np.append(count + ahead, count[alone])
+        item = key // spread % len(self.items)
+        full = np.flatnonzero(count >= self.bound[item])
+        full = full[np.argsort(-count[full], kind="stable")]
+        key, item = key[full], item[full]
+        return item, key // spread // len(self.items), (key % spread - 1) * (self.budget[item] + 1) - self.sizes[item]
+
     def search(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, int, int]]:
         """Matches as number of the text, number of the item, start and end in the text, and edits."""
         codes, starts, places = normalise(texts)
-        if len(codes) < GRAM or not self.items:
+        if len(codes) < self.gram or not self.items:
             return
-        grams = gram_hashes(codes)
-        at = np.flatnonzero(self.sieve[(grams >> np.uint64(64 - _SIEVE_BITS)).astype(np.int64)])
-        first = np.searchsorted(self.hashes, grams[at])
-        times = np.searchsorted(self.hashes, grams[at], side="right") - first
-        hit = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
-        at = np.repeat(at, times)
-        item, text = self.item[hit], np.searchsorted(starts, at, side="right") - 1
-        step = self.budget[item] + 1
-        diagonal = at - starts[text] - self.place[hit] + self.sizes[item]  # never negative
-        band = diagonal // step
-        # A hit counts for the band that starts with its diagonal's step and for the one before.
-        pair = (text * len(self.items) + item) * (len(codes) + int(self.sizes.max()) + 2)
-        keys, where, counts = np.unique(np.concatenate([pair + band + 1, pair + band]), return_index=True,
-                                        return_counts=True)
-        where %= max(len(at), 1)
-        full = counts >= self.bound[item[where]]
+        found = self._candidates(codes, starts)
+        bodies = [codes[a:b - 1] for a, b in zip(starts, starts[1:])]
         taken: dict[tuple[int, int], list[tuple[int, int]]] = {}
-        spread = len(codes) + int(self.sizes.max()) + 2
-        for k in np.flatnonzero(full)[np.argsort(-counts[full], kind="stable")]:
-            i, t = int(item[where[k]]), int(text[where[k]])
-            body = codes[starts[t]:starts[t + 1] - 1]
-            wanted, size, budget = self.items[i], int(self.sizes[i]), int(self.budget[i])
-            exact = int(diagonal[where[k]]) - size
-            if exact >= 0 and np.array_equal(body[exact:exact + size], wanted):
-                edits, start, end = 0, exact, exact + size
-            else:
-                low = (int(keys[k]) % spread - 1) * (budget + 1) - size
-                found = align(wanted, body, low, 2 * (budget + 1), budget)
-                if found is None:
-                    continue
-                edits, end = found
-                back = align(wanted[::-1], body[:end][::-1], -budget, 2 * budget + 1, budget)
-                start = end - back[1] if back else max(0, end - size)
-            spans = taken.setdefault((t, i), [])
-            if all(end <= a or start >= b for a, b in spans):
-                spans.append((start, end))
+        for k in range(0, len(found[0]), 20_000):
+            item, text, low = (values[k:k + 20_000] for values in found)
+            for at in self._glance(item, text, low, bodies).tolist():
+                i, t = int(item[at]), int(text[at])
+                match = self._match(i, bodies[t], int(low[at]))
+                spans = taken.setdefault((t, i), [])
+                if match and all(match[1] <= a or match[0] >= b for a, b in spans):
+                    start, end, edits = match
+                    spans.append((start, end))
+                    origin = places[starts[t] - 1] + 1 if t else 0
+                    yield t, i, int(places[starts[t] + start] - origin), int(places[starts[t] + end - 1] + 1 - origin), edits
+
+    def _match(self, i: int, body: np.ndarray, low: int) -> tuple[int, int, int] | None:
+        """Start, end and edits of an item in a band of a text."""
+        wanted, size, budget = self.items[i], int(self.sizes[i]), int(self.budget[i])
+        first = max(0, low)
+        whole, part = wanted.tobytes(), body[first:max(first, low + 2 * (budget + 1) + size)].tobytes()
+        at = part.find(whole)
+        while at % 4 and at >= 0:  # letters have four bytes
+            at = part.find(whole, at + 1)
+        if at >= 0:
+            return first + at // 4, first + at // 4 + size, 0
+        found = align(wanted, body, low, 2 * (budget + 1), budget)
+        if found is None:
+            return None
+        edits, end = found
+        back = align(wanted[::-1], body[:end][::-1], -budget, 2 * budget + 1, budget)
+        return end - back[1] if back else max(0, end - size), end, edits
+
+
+@dataclass
+class Words:
+    """Items too short for edits, found as whole words."""
+
+    ids: pa.Array
+    items: list[np.ndarray]
+
+    def __post_init__(self) -> None:
+        self.numbers: dict[int, dict[tuple[int, ...], list[int]]] = {}
+        for k, item in enumerate(self.items):
+            self.numbers.setdefault(len(item), {}).setdefault(tuple(item.tolist()), []).append(k)
+        self.keys = {size: self._key(np.array([*known], np.uint64)) for size, known in self.numbers.items()}
+
+    @staticmethod
+    def _key(letters: np.ndarray) -> np.ndarray:
+        key = np.zeros(len(letters), np.uint64)
+        for column in letters.T:
+            key = key * np.uint64(0x9E3779B97F4A7C15) + column
+        return key
+
+    def search(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, int, int]]:
+        """Matches as ``Benchmark.search`` gives them."""
+        codes, starts, places = normalise(texts)
+        edge = (codes == 32) | (codes == _BREAK)
+        begins = np.flatnonzero(np.append(True, edge[:-1])[:len(edge)] & ~edge)
+        for size, known in self.numbers.items():
+            at = begins[begins + size < len(codes)]
+            at = at[edge[at + size]]
+            for k in at[np.isin(self._key(codes[at[:, None] + np.arange(size)].astype(np.uint64)), self.keys[size])].tolist():
+                t = int(np.searchsorted(starts, k, side="right")) - 1
                 origin = places[starts[t] - 1] + 1 if t else 0
-                yield t, i, int(places[starts[t] + start] - origin), int(places[starts[t] + end - 1] + 1 - origin), edits
+                for i in known.get(tuple(codes[k:k + size].tolist()), ()):
+                    yield t, i, int(places[k] - origin), int(places[k + size - 1] + 1 - origin), 0
 
 
-def read_benchmark(items: DataFrame, id_column: str = "item_id", text_column: str = "text") -> Iterator[Benchmark]:
+def read_benchmark(items: DataFrame, id_column: str = "item_id", text_column: str = "text") -> Iterator[Benchmark | Words]:
     """The items in blocks of bounded size, so that a benchmark of any size can be sent to the tasks block by block.
 
-    Items with fewer than ``GRAM`` normalised characters are left out: they do not tell a leak from common words.
+    Items without a letter or digit are left out. Long items, short ones and single words come in blocks of their own.
     """
     rows = items.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text")) \
         .where(F.col("text").isNotNull())
@@ -162,8 +279,10 @@ def read_benchmark(items: DataFrame, id_column: str = "item_id", text_column: st
         codes, starts, _ = normalise(part["text"].to_pylist())
         bodies = [codes[a:b - 1] for a, b in zip(starts, starts[1:])]
         bodies = [body[:-1] if len(body) and body[-1] == 32 else body for body in bodies]
-        kept = [k for k, body in enumerate(bodies) if len(body) >= GRAM]
-        yield Benchmark(part["id"].combine_chunks().take(pa.array(kept, pa.int64())), [bodies[k] for k in kept])
+        for least, most, kind in ((SHORT, None, Benchmark), (GRAM, SHORT, partial(Benchmark, gram=SHORT_GRAM)), (1, GRAM, Words)):
+            kept = [k for k, body in enumerate(bodies) if least <= len(body) < (most or len(body) + 1)]
+            if kept or block == 0 and most is None:
+                yield kind(part["id"].combine_chunks().take(pa.array(kept, pa.int64())), [bodies[k] for k in kept])
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -176,7 +295,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", tex
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     kinds = rows.schema["id"].dataType.simpleString(), items.schema[item_column].dataType.simpleString()
 
-    def search(benchmark: Benchmark) -> DataFrame:
+    def search(benchmark: Benchmark | Words) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(benchmark)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,8 +315,12 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", tex
 
 
 def without_leaks(docs: DataFrame, items: DataFrame, text_column: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text holds no benchmark item, with all their columns."""
-    def clean(benchmark: Benchmark):
+    """The rows of a stored table whose text holds no benchmark item, with all their columns.
+
+    Null and empty texts hold none and stay. A benchmark of several blocks is searched block by block, so that no worker
+    holds more than one of them.
+    """
+    def clean(benchmark: Benchmark | Words):
         shared = docs.sparkSession.sparkContext.broadcast(benchmark)
 
         @F.pandas_udf("boolean")
@@ -211,9 +334,14 @@ def without_leaks(docs: DataFrame, items: DataFrame, text_column: str = "text")
 
         return check(F.col(text_column).cast("string"))
 
-    for benchmark in read_benchmark(items):
-        docs = docs.where(clean(benchmark))
-    return docs
+    first, *more = read_benchmark(items)
+    if not more:
+        return docs.where(clean(first))
+    rows, number = numbered(docs)
+    for benchmark in (first, *more):
+        gone = saved(rows.where(~clean(benchmark)).select(number))
+        docs = rows = rows.join(gone, number, "left_anti")
+    return docs.drop(number)
 
 
 def benchmark(spark: SparkSession, tables: str) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import time
+from functools import partial
 
 import pytest
 
@@ -50,16 +52,61 @@ def test_finds_items_within_the_budget(stored, items):
     found = decontaminate.find_leaks(stored(rows), items).collect()
     got = {(row.doc_id, row.item_id) for row in found}
     assert got <= want
-    # The bound on shared q-grams is exact for items long enough to have one; all of these matches must be found.
-    sure = {(doc, item) for doc, item in want
-            if (size := len(plain(texts[item]))) + 1 - decontaminate.GRAM * (int(decontaminate.EDIT_SHARE * size) + 1) > 0}
-    assert sure <= got
+    assert want <= got
     for row in found:
         assert row.edits == 0 or row.edits <= decontaminate.EDIT_SHARE * len(texts[row.item_id])
         if row.edits == 0:
             assert plain(rows[row.doc_id][1][row.start:row.end]) == plain(texts[row.item_id])
 
 
+def found_in(items: list[str], texts: list[str]) -> set[tuple[int, int]]:
+    """Texts and items found in them, by the blocks that the items belong to."""
+    out = set()
+    bodies = [decontaminate.normalise([item])[0][:-1] for item in items]
+    for kind, least, most in ((decontaminate.Words, 1, 8), (partial(decontaminate.Benchmark, gram=4), 8, 16),
+                              (decontaminate.Benchmark, 16, 10**6)):
+        some = [k for k, body in enumerate(bodies) if least <= len(body) < most]
+        out |= {(found[0], some[found[1]]) for found in kind(None, [bodies[k] for k in some]).search(texts)}
+    return out
+
+
+def test_items_of_every_length():
+    """Made-up items of 1 to 60 letters, whole and with as many edits as they may have, and one more."""
+    rng = random.Random(5)
+    items = ["".join(rng.choices("abcdefghij", k=size)) for size in range(1, 61)] + ["photosynthesis"]
+    texts = ["Plant photosinthesis is studied", "", None]
+    for item in items:
+        for edits in range(int(decontaminate.EDIT_SHARE * len(item)) + 2):
+            changed = list(item)
+            for at in rng.sample(range(len(item)), min(edits, len(item))):
+                changed[at] = rng.choice(["", "z", changed[at] + "y"])
+            texts.append(f"zz {''.join(changed)}, zz")
+    want = {(t, k) for t, text in enumerate(texts) for k, item in enumerate(items)
+            if (f" {item} " in f" {plain(text or '')} " if len(item) < 8
+                else least_edits(item, plain(text or "")) <= int(decontaminate.EDIT_SHARE * len(item)))}
+    assert (0, 60) in want and found_in(items, texts) == want
+
+
+def test_common_openings_and_ends_are_fast():
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 9)))
+    opening = " ".join(word() for _ in range(30))
+    items = [f"{opening} {' '.join(word() for _ in range(25))}" for _ in range(1000)]
+    text = ". ".join(f"{opening} {' '.join(word() for _ in range(25))}" for _ in range(100))
+    benchmark = decontaminate.Benchmark(None, [decontaminate.normalise([item])[0][:-1] for item in items])
+    began = time.perf_counter()
+    assert not list(benchmark.search([text]))
+    assert time.perf_counter() - began < 20
+    assert {found[1] for found in benchmark.search([f"{text}. {items[7]}"])} == {7}
+
+
+def test_blocks_one_after_another(stored, items, monkeypatch):
+    monkeypatch.setattr(decontaminate, "BLOCK_CHARACTERS", 200)
+    texts = [row.text for row in items.where("item_id < 5").collect()]
+    docs = stored([*enumerate(texts), (9, None), (10, "clean text"), (10, "clean text")])
+    assert [row.doc_id for row in decontaminate.without_leaks(docs, items).orderBy("doc_id").collect()] == [9, 10, 10]
+
+
 def test_documents_that_hold_an_item(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     items = [(row.item_id, plain(row.text)) for row in decontaminate.benchmark(spark, root).collect()]
