@@ -38,12 +38,21 @@ DIGIT_WORDS = {
 LOOK_ALIKES = dict(zip("авеорсухікмнтАВЕОРСХІКМНТУοαρνιΟΑΡΕΙΚΜΝΤΧ", "aBeopcyxikmHTABEOPCXIKMHTYoapviOAPEIKMNTX"))
 
 _SIGN = r"\s*[\[({{<]\s*(?:{0})\s*[\])}}>]\s*"
-_AT = re.compile(_SIGN.format("at|@") + r"|(?<=[\w]) at (?=[\w-]+(?: dot |\s*[\[({<]\s*(?:dot|\.)))", re.I)
+_AT = re.compile(_SIGN.format("at|@") + r"|(?<=[\w]) at (?=[\w-]+(?:\.[\w-]+)*(?: dot |\s*[\[({<]\s*(?:dot|\.)|\.(?:com|org|net|edu|gov|info|io|co|eu|uk|de|fr|es)\b))", re.I)
+# Words that stand before "at" and a site's name in plain prose, and so name no mailbox.
+BEFORE_AT = frozenset(
+    "a all and are arrive arrived article articles available be blog book buy call check code contact details directly docs download "
+    "find found free get go had have he help her here him hosted i info information is it join learn live located look looked "
+    "looking looks me meet met more music news now on one online only order out page people photos pictures post posted "
+    "published read register released research see shop sign site sold started store story team them there these they this "
+    "time today up us video videos visit was we website week were work worked working works year you".split())
+_LAST_WORD = re.compile(r"\w+$")
 _DOT = re.compile(_SIGN.format(r"dot|\.") + r"|(?<=[\w]) dot (?=[\w])", re.I)
-_SPELLED = re.compile(r"\b(?:" + "|".join(DIGIT_WORDS) + r")\b(?:[ -]+(?:" + "|".join(DIGIT_WORDS) + r")\b)+", re.I)
+_SPELLED = re.compile(r"\b(?:" + "|".join(DIGIT_WORDS) + r")\b(?:[ -]+(?:" + "|".join(DIGIT_WORDS) + r")\b)+|(?<=[0-9][ -])(?:"
+                      + "|".join(DIGIT_WORDS) + r")(?=[ -][0-9])", re.I)
 _DIGIT_WORD = re.compile("|".join(DIGIT_WORDS), re.I)
 _HINT = re.compile(r"[\[({<]\s*(?:at|dot|@|\.)\s*[\])}>]| dot |\b(?:" + "|".join(DIGIT_WORDS) + r")[ -]+(?:"
-                   + "|".join(DIGIT_WORDS) + r")\b", re.I)
+                   + "|".join(DIGIT_WORDS) + r")\b|[0-9][ -](?:" + "|".join(DIGIT_WORDS) + r")[ -][0-9]| at [\w-]+\.[\w-]", re.I)
 
 
 def luhn(digits: str) -> bool:
@@ -118,6 +127,12 @@ def _plain_letter(char: str) -> str:
     return folded if len(folded) == 1 and folded.isascii() else char
 
 
+def _at_sign(found: re.Match) -> str:
+    """The sign for a written "at", unless the word before it is one of plain prose and a site's name follows."""
+    before = _LAST_WORD.search(found.string, max(0, found.start() - 20), found.start()) if found[0] == " at " else None
+    return found[0] if before and before[0].lower() in BEFORE_AT else "@"
+
+
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
     """Spans found only after normalising the text; those that touch a plain span are left out."""
     odd = {} if text.isascii() else {ord(c): p for c in set(text) if not c.isascii() and (p := _plain_letter(c)) != c}
@@ -126,7 +141,7 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
     mapped = Mapped(text)
     mapped.letters(odd)
     mapped.rewrite(_SPELLED, lambda m: "".join(DIGIT_WORDS[w.lower()] for w in _DIGIT_WORD.findall(m[0])))
-    mapped.rewrite(_AT, lambda m: "@")
+    mapped.rewrite(_AT, _at_sign)
     mapped.rewrite(_DOT, lambda m: ".")
     if mapped.text == text:
         return []

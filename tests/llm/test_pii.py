@@ -51,6 +51,9 @@ def test_disguised_data_maps_back_to_the_source():
     cases = {  # invented
         "write to jane [at] example [dot] org today": ("email", "jane [at] example [dot] org"),
         "write to jane at example dot org today": ("email", "jane at example dot org"),
+        "jane at example.com": ("email", "jane at example.com"),
+        "ask jane at mail.example dot com today": ("email", "jane at mail.example dot com"),
+        "call +44 20 seven 946 0958 now": ("phone", "+44 20 seven 946 0958"),
         "write to jаne@exаmple.org today": ("email", "jаne@exаmple.org"),
         "call +one two three four five six seven eight nine zero one now":
             ("phone", "+one two three four five six seven eight nine zero one"),
@@ -61,7 +64,8 @@ def test_disguised_data_maps_back_to_the_source():
 
 
 def test_plain_words_are_left_alone():
-    for text in ("we met at noon in the dot com years", "one two buckle my shoe", "Привет, как дела", "naïve café"):
+    for text in ("we met at noon in the dot com years", "one two buckle my shoe", "Привет, как дела", "naïve café",
+                 "Look at example.com or visit us at shop.example.com.", "we arrived at noon.then left", "Chapter 5 one 3"):
         assert not pii.disguised_spans(text, [])
 
 
