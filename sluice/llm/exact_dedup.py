@@ -165,7 +165,7 @@ def deduplicate(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
 def without_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns. ``docs`` must read the same rows in the same order
-    each time, as a stored table does."""
+    each time, as a stored table does. Of all null, empty and blank texts together one stays."""
     rows, number = numbered(docs)
     stay = deduplicate(rows, id_column, text_column, carry=(number,)).where("kept").select(number)
     return rows.join(stay, number, "left_semi").drop(number)

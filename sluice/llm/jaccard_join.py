@@ -362,7 +362,10 @@ def near_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
 
 def one_of_each(docs: DataFrame, text_column: str = "text", width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
-    """The rows of a stored table without near-duplicates: of each group the first row stays, with all its columns."""
+    """The rows of a stored table without near-duplicates: of each group the first row stays, with all its columns.
+
+    Null and empty texts, and texts without a word, have no near-duplicate and all stay.
+    """
     rows, number = numbered(docs)
     found = similar_texts(rows.select(F.col(number).alias("row"), text_column), text_column, width, percent)[1]
     first = found.groupBy("root").agg(F.min("node").alias("first"))
