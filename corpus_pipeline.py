@@ -2,6 +2,9 @@
 
 Each stage takes ``(spark, docs, tables)``, where ``docs`` is what the stage before kept, and returns a DataFrame.
 ``run`` writes the result of each stage as Parquet and hands it to the next one.
+
+Null and empty texts are scored like any other by the quality stage. Those it keeps count as one text in the exact dedup, so
+at most one goes on; it has no near-duplicate and no benchmark item, and its list of token ids is empty.
 """
 
 from __future__ import annotations
