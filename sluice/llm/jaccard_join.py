@@ -12,8 +12,11 @@ Two texts link when the Jaccard similarity of their sets reaches a threshold. Th
    remaining length cannot reach the threshold are cut off, and so are partners that are connected already.
 4. The links found span the groups; connected components name them.
 
-Equal sets are found by a hash of the whole set, and one of them stands for all. A group larger than a block is joined
-block by block.
+Equal sets are found by a hash of the whole set, and one of them stands for all.
+
+A group larger than a block is joined in two rounds. In the first, each block is joined on its own, together with a few sets
+of the whole group that connect the blocks: near copies of one text are one group after it. In the second, only sets outside
+the largest group found so far are compared with all others, so work grows with the size of a group, not with its square.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.components import components
@@ -226,11 +229,15 @@ class Trie:
         begin = np.searchsorted(gram[order], np.arange(int(gram.max()) + 2))
         return np.repeat(np.arange(len(first)), [len(one) for one in first])[order], begin, first
 
-    def links(self) -> Iterator[tuple[int, int]]:
-        """Links that connect all sets which the similarity connects, as pairs of places in the list given."""
+    def links(self, known: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Links that connect all sets which the similarity connects, as pairs of places in the list given.
+
+        Sets with the same number in ``known`` are connected already.
+        """
         held = np.zeros(1 + max(int(one[-1]) for one in self.sets), bool)
         members, begin, first = self._meetings()
-        group, groups = np.arange(len(self.sets)), len(self.sets)
+        names, group = np.unique(known[self.order], return_inverse=True)
+        groups = len(names)
         for k, one in enumerate(self.sets):
             if groups == 1:
                 return
@@ -261,8 +268,11 @@ class Trie:
             held[one] = False
 
 
-def join_sets(sets: list[np.ndarray], percent: int = PERCENT) -> Iterator[tuple[int, int]]:
-    """Links that span the groups of similar sets, as pairs of places. Equal sets link, empty ones do not."""
+def join_sets(sets: list[np.ndarray], percent: int = PERCENT, known: np.ndarray | None = None) -> Iterator[tuple[int, int]]:
+    """Links that span the groups of similar sets, as pairs of places. Equal sets link, empty ones do not.
+
+    ``known`` numbers the groups that the sets are in already.
+    """
     first: dict[bytes, int] = {}
     for k, one in enumerate(sets):
         if len(one) and first.setdefault(one.tobytes(), k) != k:
@@ -274,28 +284,47 @@ def join_sets(sets: list[np.ndarray], percent: int = PERCENT) -> Iterator[tuple[
     rank = np.empty(len(times), np.int64)
     rank[np.argsort(times, kind="stable")] = np.arange(len(times))
     ends = np.cumsum([len(sets[k]) for k in places])[:-1]
-    for a, b in Trie([np.sort(part) for part in np.split(rank[number], ends)], percent).links():
+    known = np.arange(len(places)) if known is None else known[places]
+    for a, b in Trie([np.sort(part) for part in np.split(rank[number], ends)], percent).links(known):
         yield places[a], places[b]
 
 
+def _stars(links: Iterator[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """The first member of each group of linked places, with every other one."""
+    first: dict[int, int] = {}
+
+    def find(k: int) -> int:
+        while first.setdefault(k, k) != k:
+            first[k] = first[first[k]]
+            k = first[k]
+        return k
+
+    for one, two in links:
+        low, high = sorted((find(one), find(two)))
+        first[high] = low
+    for k in list(first):
+        if find(k) != k:
+            yield find(k), k
+
+
 def _join_groups(rows: pa.Table, width: int, percent: int) -> pa.Table:
-    """Links within each group of texts."""
+    """The groups of linked texts within each group: ``b`` is connected with ``a``, the first by ``place`` and row."""
     out = []
-    rows = rows.sort_by("head").combine_chunks()
-    head, numbers = rows["head"].to_numpy(), rows["row"].to_numpy()
+    rows = rows.sort_by([("head", "ascending"), ("place", "ascending"), ("row", "ascending")]).combine_chunks()
+    head, numbers, known = (rows[name].to_numpy() for name in ("head", "row", "known"))
     sets = []
     for part in slices(rows.select(["text"]).to_batches()):
         grams, offsets = shingle_sets(part["text"], width)
         sets += [grams[a:b] for a, b in zip(offsets, offsets[1:])]
     cuts = [0, *(np.flatnonzero(head[1:] != head[:-1]) + 1).tolist(), len(head)]
     for a, b in zip(cuts, cuts[1:]):
-        out += [(numbers[a + i], numbers[a + j]) for i, j in join_sets(sets[a:b], percent)]
-    found = np.array(out, np.int64).reshape(-1, 2)
-    return pa.table({"a": found[:, 0], "b": found[:, 1]})
+        out += [(head[a], numbers[a + i], numbers[a + j]) for i, j in _stars(join_sets(sets[a:b], percent, known[a:b]))]
+    found = np.array(out, np.int64).reshape(-1, 3)
+    return pa.table({"head": found[:, 0], "a": found[:, 1], "b": found[:, 2]})
 
 
-def _partners(packed: DataFrame, copies: DataFrame, percent: int) -> DataFrame:
-    """Groups of sets that share one of their first n-grams: ``head``, the first set of the group, and ``row``.
+def _partners(packed: DataFrame, sizes: DataFrame, copies: DataFrame, percent: int) -> DataFrame:
+    """Groups of sets that share one of their first n-grams: ``head``, the first set of the group, ``row`` and its size.
 
     A set can be in several groups. Of equal sets only one is in a group.
     """
@@ -304,7 +333,55 @@ def _partners(packed: DataFrame, copies: DataFrame, percent: int) -> DataFrame:
     groups = first.join(heads.drop("last"), "gram").select("head", "row").distinct() \
         .join(copies.select(F.col("b").alias("row"), F.col("a").alias("same")), "row", "left") \
         .select("head", F.coalesce("same", "row").alias("row")).distinct()
-    return saved(groups)
+    return saved(groups.join(sizes, "row"))
+
+
+def _blocks(members: Column, grams: Column) -> Column:
+    return F.greatest(F.ceil(members / BLOCK_SETS), F.ceil(grams / BLOCK_GRAMS)).cast("int")
+
+
+def _within_blocks(groups: DataFrame, blocks: DataFrame, tasks: int) -> DataFrame:
+    """Where the first round joins each set: small groups share a task, each block of a large one has its own.
+
+    An eighth of a block, the same sets each time, is in all blocks of a group. These have the first ``place``, so that
+    whatever is connected with one of them has the same name in all blocks.
+    """
+    own = F.array(F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int"))
+    everywhere = F.pmod(F.xxhash64("row", F.lit(1)), 8 * F.col("blocks")) == 0
+    block = F.explode(F.when(everywhere, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own))
+    small = F.col("blocks") == 1
+    return groups.join(blocks.select("head", "blocks"), "head").select(
+        "row", "head", "blocks", F.when(everywhere, 0).otherwise(1).alias("place"), block.alias("block")) \
+        .select("row", "head", "place", F.col("row").alias("known"),
+                F.when(small, F.pmod(F.xxhash64("head"), F.lit(tasks))).otherwise(F.col("head")).alias("part"),
+                F.when(small, -1).otherwise(F.col("block")).alias("low"), F.lit(-1).alias("high"))
+
+
+def _across_blocks(groups: DataFrame, blocks: DataFrame, links: DataFrame) -> tuple[DataFrame, int]:
+    """Where the second round joins the sets of large groups, and the number of these rows.
+
+    Sets that the first round has not connected with most of their group meet all others, in pairs of blocks.
+    """
+    names = links.groupBy("head", F.col("b").alias("row")).agg(F.min("a").alias("name"))
+    large = groups.join(blocks.where("blocks > 1").select("head"), "head").join(names, ["head", "row"], "left") \
+        .select("head", "row", "n_shingles", F.coalesce("name", "row").alias("known"))
+    main = large.groupBy("head", "known").agg(F.count("*").alias("members"), F.sum("n_shingles").alias("grams")) \
+        .groupBy("head").agg(F.max(F.struct("members", "known", "grams")).alias("main"), F.sum("members").alias("members"),
+                             F.sum("grams").alias("grams")) \
+        .select("head", F.col("main.known").alias("main"),
+                F.col("main.members").alias("inside"), F.col("main.grams").alias("inside_grams"),
+                F.expr("members - main.members").alias("outside"), F.expr("grams - main.grams").alias("outside_grams")) \
+        .where("outside > 0").withColumns({"first": _blocks(F.col("outside"), F.col("outside_grams")),
+                                           "further": _blocks(F.col("inside"), F.col("inside_grams"))})
+    main = saved(main)
+    rows = main.agg(F.sum(F.expr("outside * (first + further - 1) + inside * first"))).first()[0] or 0
+    outside = F.col("known") != F.col("main")
+    own = F.when(outside, F.pmod(F.xxhash64("row"), F.col("first"))) \
+        .otherwise(F.col("first") + F.pmod(F.xxhash64("row"), F.col("further"))).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("first") - 1 + F.when(outside, F.col("further")).otherwise(0)))
+    placed = large.join(main, "head").select("row", "head", "known", own.alias("own"), other.alias("other")).where("own != other")
+    return placed.select("row", "head", F.lit(0).alias("place"), "known", F.col("head").alias("part"),
+                         F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")), rows
 
 
 def similar_texts(docs: DataFrame, text_column: str = "text", width: int = WIDTH,
@@ -323,25 +400,22 @@ def similar_texts(docs: DataFrame, text_column: str = "text", width: int = WIDTH
     one = sets.where("n_shingles > 0").groupBy("whole").agg(F.min("row").alias("a"), F.max("row").alias("last")) \
         .where("a != last").drop("last")
     copies = saved(sets.join(one, "whole").where("row != a").select("a", F.col("row").alias("b")))
-    groups = _partners(packed, copies, percent).join(sets.drop("whole"), "row")
-    blocks = groups.groupBy("head").agg(F.count("*").alias("members"), F.sum("n_shingles").alias("grams")) \
-        .where("members > 1").select("head", "members", "grams", F.greatest(
-            F.ceil(F.col("members") / BLOCK_SETS), F.ceil(F.col("grams") / BLOCK_GRAMS)).cast("int").alias("blocks"))
-    blocks = saved(blocks)
-    rows, grams = blocks.agg(F.sum(F.col("members") * F.col("blocks")), F.sum("grams")).first()
-    # Small groups share a task; of a large one each pair of blocks has its own.
-    tasks = 1 + (grams or 0) // BLOCK_GRAMS
-    other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(-1))).otherwise(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    own = F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int")
-    placed = groups.join(blocks.select("head", "blocks"), "head").select("row", "head", own.alias("own"), other.alias("other")) \
-        .where("other = -1 or own != other") \
-        .select("row", "head", F.when(F.col("other") == -1, F.pmod(F.xxhash64("head"), F.lit(tasks)))
-                .otherwise(F.col("head")).alias("part"),
-                F.when(F.col("other") == -1, -1).otherwise(F.least("own", "other")).alias("low"),
-                F.when(F.col("other") == -1, -1).otherwise(F.greatest("own", "other")).alias("high"))
-    links = texts.join(F.broadcast(placed) if (rows or 0) <= SMALL_ROWS else placed, "row") \
-        .groupBy("part", "low", "high").applyInArrow(lambda rows: _join_groups(rows, width, percent), "a long, b long")
-    return sets.drop("whole"), components(links.unionAll(copies))
+    groups = _partners(packed, sets.drop("whole"), copies, percent)
+    blocks = saved(groups.groupBy("head").agg(F.count("*").alias("members"), F.sum("n_shingles").alias("grams")).where("members > 1")
+                   .withColumn("blocks", _blocks(F.col("members"), F.col("grams"))))
+    members, grams, most = (value or 0 for value in blocks.agg(F.sum("members"), F.sum("grams"), F.max("blocks")).first())
+
+    def joined(placed: DataFrame, rows: int) -> DataFrame:
+        return texts.join(F.broadcast(placed) if rows <= SMALL_ROWS else placed, "row").groupBy("part", "low", "high") \
+            .applyInArrow(lambda found: _join_groups(found, width, percent), "head long, a long, b long")
+
+    links = joined(_within_blocks(groups, blocks, 1 + grams // BLOCK_GRAMS), members + members // 8)
+    if most > 1:
+        links = saved(links)
+        placed, rows = _across_blocks(groups, blocks, links)
+        if rows:
+            links = links.unionAll(joined(placed, rows))
+    return sets.drop("whole"), components(links.select("a", "b").unionAll(copies))
 
 
 def near_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = WIDTH,
