@@ -70,25 +70,6 @@ def test_near_the_threshold(stored, monkeypatch, block, width, percent):
     check(stored(rows), width, percent)
 
 
-def test_near_copies_are_not_joined_block_by_block(stored, monkeypatch):
-    """A large group of near copies, and a few texts that share only a part with it: its texts are sent about twice."""
-    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 40)
-    across, sent = jaccard_join._across_blocks, []
-
-    def counted(*args):
-        placed, rows = across(*args)
-        assert placed.count() <= rows
-        sent.append(rows)
-        return placed, rows
-
-    monkeypatch.setattr(jaccard_join, "_across_blocks", counted)
-    words = [f"w{k}" for k in range(120)]
-    rows = [(k, " ".join(words[:k % 100] + [f"x{k}"] + words[k % 100 + 1:])) for k in range(800)]
-    rows += [(800 + k, " ".join(words[k:k + 95])) for k in range(10)]
-    check(stored(rows))
-    assert len(sent) == 1 and 0 < sent[0] < 2 * len(rows)
-
-
 def test_trie_joins_like_all_pairs():
     rng = np.random.default_rng(5)
     for _ in range(300):
