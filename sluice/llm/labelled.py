@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LABELLED_ROWS = 20_000
+FILTER_BITS = 2**26  # of the filter of labelled ids, whatever their number
 
 
 def labels(spark: SparkSession, tables: str) -> DataFrame:
@@ -23,3 +26,25 @@ def labelled_sample(docs: DataFrame, marks: DataFrame, label: str, rows: int = L
         .select("doc_id", F.col(label).cast("int").alias("label")) \
         .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(rows)
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
+
+
+def labelled_texts(docs: DataFrame, marks: DataFrame, label: str) -> DataFrame:
+    """Texts of all labelled documents with their label (0 or 1). Rows without an id or label are left out.
+
+    A filter of fixed size holds one bit for each labelled id, so that hardly any other text is shuffled for the join.
+    """
+    known = marks.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull()) \
+        .select(F.col("doc_id").cast(docs.schema["doc_id"].dataType), F.col(label).cast("int").alias("label"))
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    found = known.select((bit / 8).cast("int").alias("byte"), F.expr("shiftleft(1, cast(pmod(xxhash64(doc_id), 8) as int))").alias("mark")) \
+        .groupBy("byte").agg(F.bit_or("mark").alias("marks")).toArrow()  # at most one row for each byte of the filter
+    marked = np.zeros(FILTER_BITS // 8, np.uint8)
+    marked[found["byte"].to_numpy()] = found["marks"].to_numpy()
+    shared = docs.sparkSession.sparkContext.broadcast(marked)
+
+    @F.pandas_udf("boolean")
+    def maybe(bits: pd.Series) -> pd.Series:
+        return pd.Series(shared.value[bits // 8] >> (bits % 8).to_numpy(np.uint8) & 1 == 1)
+
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where(maybe(bit)).join(known, "doc_id") \
+        .select("text", "label")

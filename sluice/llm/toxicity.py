@@ -11,7 +11,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pandas as pd
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.labelled import LABELLED_ROWS, labelled_sample, labels
+from sluice.llm.labelled import labelled_texts, labels
 from sluice.llm.textarrays import documents, id_remainder, slices
 
 THRESHOLD = 0.3
@@ -40,15 +40,21 @@ _EDGE_LETTER = re.compile(r"[!|$]\w|.*\w\$$", re.S)  # a sign at the edge of a w
 
 
 class LetterModel:
-    """Chance of a letter after the two before it, smoothed by shorter contexts."""
+    """Chance of a letter after the two before it, smoothed by shorter contexts.
 
-    def __init__(self, words: dict[str, int]):
-        self.counts: defaultdict[str, Counter] = defaultdict(Counter)
+    It is learnt from words with their number, or from the ``triples`` of letters in ``^^word$`` with theirs.
+    """
+
+    def __init__(self, words: dict[str, int], triples: dict[str, int] | None = None):
+        found = Counter(triples or {})
         for word, n in words.items():
             spelled = f"^^{word}$"
             for k in range(2, len(spelled)):
-                for start in (k - 2, k - 1, k):
-                    self.counts[spelled[start:k]][spelled[k]] += n
+                found[spelled[k - 2:k + 1]] += n
+        self.counts: defaultdict[str, Counter] = defaultdict(Counter)
+        for triple, n in found.items():
+            for start in range(3):
+                self.counts[triple[start:2]][triple[2]] += n
         self.sums = {context: sum(after.values()) for context, after in self.counts.items()}
         self.known: dict[tuple[str, str], float] = {}
 
@@ -144,21 +150,38 @@ def names(word: str) -> tuple[str, ...]:
     return (word, *(word[:n] + "~" for n in (5, 7) if len(word) > n))
 
 
-def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Logistic regression with a small penalty, by Newton's method."""
-    x, w = np.column_stack([np.ones(len(x)), x]), np.zeros(x.shape[1] + 1)
+def _logistic(table: DataFrame) -> np.ndarray:
+    """Logistic regression of ``label`` on ``first`` and ``sum`` with a small penalty, by Newton's method.
+
+    Tasks add up the slopes of their rows; only the sums reach the driver.
+    """
+    w = np.zeros(3)
     for _ in range(25):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        w += np.linalg.solve((x.T * (p * (1 - p))) @ x + np.eye(len(w)), x.T @ (y - p) - w)
+        def slopes(batches: Iterator[pa.RecordBatch], w: np.ndarray = w) -> Iterator[pa.RecordBatch]:
+            total = np.zeros((3, 4))
+            for batch in batches:
+                first, strong, y = (batch[name].to_numpy() for name in ("first", "sum", "label"))
+                x = np.column_stack([np.ones(len(y)), first, strong])
+                p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+                total += np.column_stack([(x.T * (p * (1 - p))) @ x, x.T @ (y - p)])
+            yield pa.RecordBatch.from_arrays([pa.array(range(12), pa.int32()), pa.array(total.ravel())], ["place", "total"])
+
+        sums = table.mapInArrow(slopes, "place int, total double").groupBy("place").agg(F.sum("total").alias("total")) \
+            .toPandas().sort_values("place")["total"].to_numpy().reshape(3, 4)
+        step = np.linalg.solve(sums[:, :3] + np.eye(3), sums[:, 3] - w)
+        w = w + step
+        if np.abs(step).max() < 1e-10:
+            break
     return w
 
 
-def train(docs: DataFrame, marks: DataFrame, label: str = "toxic", rows: int = LABELLED_ROWS) -> ToxicityModel:
-    """Fit the model on at most ``rows`` labelled documents. Without toxic or without clean ones nothing is toxic.
+def train(docs: DataFrame, marks: DataFrame, label: str = "toxic") -> ToxicityModel:
+    """Fit the model on all labelled documents. Without toxic or without clean ones nothing is toxic.
 
-    Only words in at least ``LEAST_TEXTS`` of the labelled texts count, so that what reaches the driver stays small.
+    Only words in at least ``LEAST_TEXTS`` of the labelled texts count. Of these, the driver gets the telling ones and the
+    number of each triple of letters.
     """
-    sample = labelled_sample(docs, marks, label, rows).select("text", "label").dropDuplicates()
+    texts = labelled_texts(docs, marks, label).dropDuplicates().persist()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -170,24 +193,31 @@ def train(docs: DataFrame, marks: DataFrame, label: str = "toxic", rows: int = L
                 [pa.array([k[0] for k in found], pa.string()), pa.array([v * k[1] for k, v in found.items()], pa.int64()),
                  pa.array(found.values(), pa.int64())], ["name", "toxic", "n"])
 
-    counts = sample.mapInArrow(count, "name string, toxic long, n long").groupBy("name") \
-        .agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n")).where(F.col("n") >= LEAST_TEXTS).toPandas()
-    texts, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
-    model = ToxicityModel(LetterModel({n: int(c) for n, c in zip(counts["name"], counts["n"]) if n[-1:] != "~"}))
-    if not 0 < toxic < texts:
-        return model
-    a, b = counts["toxic"].to_numpy(float) + 0.5, (counts["n"] - counts["toxic"]).to_numpy(float) + 0.5
-    # Log odds less two standard errors: only words that are surely more common in toxic texts weigh anything.
-    sure = np.log(a / (toxic + 1)) - np.log(b / (texts - toxic + 1)) - 2 * np.sqrt(1 / a + 1 / b)
-    model.weights = {name: float(w) for name, w in zip(counts["name"], sure) if w > 0}
-
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            found = np.array([model.evidence(text) for text in part["text"].to_pylist()]).reshape(-1, 2)
+            found = np.array([shared.value.evidence(text) for text in part["text"].to_pylist()]).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([*map(pa.array, found.T), part["label"]], ["first", "sum", "label"])
 
-    table = sample.mapInArrow(weigh, "first double, sum double, label int").toPandas()
-    model.rule = _logistic(table[["first", "sum"]].to_numpy(), table["label"].to_numpy(float))
+    counts = texts.mapInArrow(count, "name string, toxic long, n long").groupBy("name") \
+        .agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n")).where(F.col("n") >= LEAST_TEXTS).persist()
+    triples = counts.where("name not like '%~'").select("n", F.explode(F.expr(
+        "transform(sequence(1, length(name) + 1), k -> substring(concat('^^', name, '$'), k, 3))")).alias("triple")) \
+        .groupBy("triple").agg(F.sum("n").alias("n")).toPandas()
+    model = ToxicityModel(LetterModel({}, dict(zip(triples["triple"], triples["n"].tolist()))))
+    total, toxic = texts.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
+    if 0 < toxic < total:
+        # A word that is not more common in toxic texts can't weigh anything.
+        telling = counts.where(F.col("toxic") + 0.5 > (F.col("n") - F.col("toxic") + 0.5) * ((toxic + 1) / (total - toxic + 1))).toPandas()
+        a, b = telling["toxic"].to_numpy(float) + 0.5, (telling["n"] - telling["toxic"]).to_numpy(float) + 0.5
+        # Log odds less two standard errors: only words that are surely more common in toxic texts weigh anything.
+        sure = np.log(a / (toxic + 1)) - np.log(b / (total - toxic + 1)) - 2 * np.sqrt(1 / a + 1 / b)
+        model.weights = {name: float(w) for name, w in zip(telling["name"], sure) if w > 0}
+        shared = docs.sparkSession.sparkContext.broadcast(model)
+        table = texts.mapInArrow(weigh, "first double, sum double, label int").persist()
+        model = replace(model, rule=_logistic(table), seen={})
+        table.unpersist()
+    counts.unpersist()
+    texts.unpersist()
     return model
 
 

@@ -64,6 +64,22 @@ def test_additive_model_learns_an_interaction():
     assert ((model.score(x[3000:]) > 0.5) == y[3000:]).mean() > 0.95
 
 
+def test_all_labelled_texts_count_for_toxicity(spark):
+    """Weights as counted by hand over more texts than fit in one sample. Words and marks are made up for the test."""
+    size = 30_000
+    rows = [(k, f"text{k} " + ("grumble " if k % 10 == 0 or k % 77 == 0 else "") + "garden", int(k % 10 == 0)) for k in range(size)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    toxic = sum(row[2] for row in rows)
+    clean = sum("grumble" in row[1] and not row[2] for row in rows)
+    a, b = toxic + 0.5, clean + 0.5
+    want = np.log(a / (toxic + 1)) - np.log(b / (size - toxic + 1)) - 2 * np.sqrt(1 / a + 1 / b)
+    assert model.weights["grumble"] == pytest.approx(want, rel=1e-9) and "garden" not in model.weights
+    assert model.letters.counts["ga"]["r"] == size and model.letters.counts["^^"]["g"] == size + toxic + clean
+    low, high = model.score(["garden", "grumble garden"])
+    assert low < 0.01 and high == pytest.approx(toxic / (toxic + clean), abs=0.01)
+
+
 def test_disguised_words_are_restored():
     letters = toxicity.LetterModel({word: 50 for word in ("idiot", "stupid", "hello", "people", "silly", "garden")})
     model = toxicity.ToxicityModel(letters, {"idiot": 2.0, "stupid": 1.5})
