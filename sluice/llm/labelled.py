@@ -29,9 +29,10 @@ def labelled_sample(docs: DataFrame, marks: DataFrame, label: str, rows: int = L
 
 
 def labelled_texts(docs: DataFrame, marks: DataFrame, label: str) -> DataFrame:
-    """Texts of all labelled documents with their label (0 or 1). Rows without an id or label are left out.
+    """Texts of all labelled documents with their label (0 or 1), equal texts with equal labels once.
 
-    A filter of fixed size holds one bit for each labelled id, so that hardly any other text is shuffled for the join.
+    Rows without an id or label are left out. A filter of fixed size holds one bit for each labelled id, so that hardly
+    any other text is read. Which document stands for its copies is found by digests, so each text is shuffled once at most.
     """
     known = marks.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull()) \
         .select(F.col("doc_id").cast(docs.schema["doc_id"].dataType), F.col(label).cast("int").alias("label"))
@@ -46,5 +47,8 @@ def labelled_texts(docs: DataFrame, marks: DataFrame, label: str) -> DataFrame:
     def maybe(bits: pd.Series) -> pd.Series:
         return pd.Series(shared.value[bits // 8] >> (bits % 8).to_numpy(np.uint8) & 1 == 1)
 
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where(maybe(bit)).join(known, "doc_id") \
-        .select("text", "label")
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where(maybe(bit)) \
+        .withColumn("digest", F.unhex(F.sha2("text", 256)))
+    chosen = texts.select("doc_id", "digest").join(known, "doc_id").groupBy("digest", "label").agg(F.min("doc_id").alias("doc_id"))
+    # A repeated row has the same id and digest as the first, so its copies are already in one place.
+    return texts.join(chosen, ["doc_id", "digest"]).dropDuplicates(["doc_id", "digest", "label"]).select("text", "label")

@@ -181,7 +181,7 @@ def train(docs: DataFrame, marks: DataFrame, label: str = "toxic") -> ToxicityMo
     Only words in at least ``LEAST_TEXTS`` of the labelled texts count. Of these, the driver gets the telling ones and the
     number of each triple of letters.
     """
-    texts = labelled_texts(docs, marks, label).dropDuplicates().persist()
+    texts = labelled_texts(docs, marks, label).persist()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):

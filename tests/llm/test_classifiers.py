@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 
@@ -80,6 +82,21 @@ def test_all_labelled_texts_count_for_toxicity(spark):
     assert low < 0.01 and high == pytest.approx(toxic / (toxic + clean), abs=0.01)
 
 
+def test_labelled_texts_are_shuffled_once(spark):
+    """Copies count once for each label, and without broadcast joins no text goes through two shuffles. All made up."""
+    docs = spark.createDataFrame([(1, "a"), (1, "a"), (2, "a"), (3, "b"), (3, "c"), (4, None), (5, ""), (6, "d"), (None, "e")],
+                                 "doc_id long, text string")
+    marks = spark.createDataFrame([(1, 0), (2, 0), (2, 1), (3, 1), (3, 1), (4, 0), (5, 0), (6, None), (None, 1)], "doc_id long, toxic int")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = labelled.labelled_texts(docs, marks, "toxic")
+        plan = found._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+        assert sorted(map(tuple, found.collect())) == [("", 0), ("a", 0), ("a", 1), ("b", 1), ("c", 1)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(re.findall(r"\) Exchange\nInput \[\d+\]: \[[^\]]*\btext#", plan)) == 1, plan
+
+
 def test_disguised_words_are_restored():
     letters = toxicity.LetterModel({word: 50 for word in ("idiot", "stupid", "hello", "people", "silly", "garden")})
     model = toxicity.ToxicityModel(letters, {"idiot": 2.0, "stupid": 1.5})
