@@ -8,11 +8,17 @@ A phrase can only be common if all shorter phrases in it are. So the first passe
 one bit for those that may be common enough. The last pass cuts the pieces at all other pairs and triples. What is left of a
 piece are paths through the graph without rare branches. A chunk of texts sends equal paths once, with their number, and
 they are taken apart into edges and ends after they have been added up.
+
+Most common phrases consist of words that meet by chance, and have no place among the best. The first passes therefore also
+keep bounds of the counts, which limit the score a phrase can reach. At first only phrases that may reach a high score are
+counted, with their parts and the longer phrases around them. Where those that do reach it fill the list of a language, it is
+final. The other languages go on with a lower score, and at last with all their common phrases.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from copy import copy
 from functools import reduce
 from hashlib import blake2b
 
@@ -21,8 +27,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sluice.llm.textarrays import (LOWER, bucket_cuts, documents, flat_bytes, mix, pack, slices, unpack, word_bounds,
-                                   word_hashes)
+from sluice.llm.textarrays import (LOWER, bucket_cuts, documents, flat_bytes, mix, pack, pack_hashes, slices, unpack,
+                                   unpack_hashes, word_bounds, word_hashes)
 from sluice.session import saved
 
 LONGEST = 4
@@ -32,6 +38,9 @@ TOP = 2000
 CHUNK_WORDS = 500_000
 BUCKET_BYTES = 6_000_000  # of text whose pairs one bucket counts
 FILTER_BITS = 2**26  # of the filter of common phrases, whatever the size of the corpus
+BOUNDS = 2**22  # of the counts of words, and as many of phrases, whatever the size of the corpus
+STEPS = 6  # of a bound until it doubles
+SCORES = 500_000, 50_000  # to reach at first; large corpora fill their lists with high scores
 PATH_WORDS = 60
 CHUNK_PATHS = 800_000
 PATHS = ["lang", "path", "shared", "times"]
@@ -76,80 +85,166 @@ def _common(keys: np.ndarray, marks: np.ndarray) -> np.ndarray:
     return marks[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1 == 1
 
 
-def _send(batches: Iterator[pa.RecordBatch], buckets: int, marks: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """How often words and pairs occur in each chunk, by bucket; given their filter, triples of common pairs.
+def _send(batches: Iterator[pa.RecordBatch], buckets: int,
+          grams: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """How often the words and phrases that ``grams`` finds occur in each chunk, by bucket.
 
-    The upper half of the hashes is enough for a filter, and their differences pack well.
+    The upper half of the hashes is enough for phrases, and their differences pack well. Words keep the whole hash, as no
+    other word may add to their number.
     """
+    def rows(keys: list[np.ndarray], whole: bool) -> list[dict]:
+        key, count = np.unique(np.concatenate(keys), return_counts=True)
+        cut = bucket_cuts(key if whole else key << np.uint64(32), buckets)
+        return [{"bucket": k, "whole": whole, "size": b - a, "counts": pack(count[a:b]),
+                 "keys": pack_hashes(key[a:b]) if whole else pack(np.diff(key[a:b], prepend=np.uint64(0)), np.uint32)}
+                for k, (a, b) in enumerate(zip(cut.tolist(), cut[1:].tolist())) if b > a]
+
     def chunk() -> pa.RecordBatch:
-        key, count = np.unique(np.concatenate(keys) >> np.uint64(32), return_counts=True)
-        cut = bucket_cuts(key << np.uint64(32), buckets)
-        return pa.RecordBatch.from_pylist(
-            [{"bucket": k, "size": b - a, "keys": pack(np.diff(key[a:b], prepend=np.uint64(0)), np.uint32), "counts": pack(count[a:b])}
-             for k, (a, b) in enumerate(zip(cut.tolist(), cut[1:].tolist())) if b > a],
-            pa.schema([("bucket", pa.int32()), ("size", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())]))
-
-    keys, held = [], 0
+        return pa.RecordBatch.from_pylist(rows(words, True) + rows(phrases, False), pa.schema(
+            [("bucket", pa.int32()), ("whole", pa.bool_()), ("size", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())]))
+
+    words, phrases, held = [], [], 0
     for part in slices(batches):
-        *_, words, begins = _words(part)
-        pairs, inside = _next(words[:-1], words[1:]), ~begins[1:]
-        if marks is None:
-            keys += [words, pairs[inside]]
-        else:
-            inside &= _common(pairs, marks)
-            keys.append(_next(pairs[:-1], words[2:])[inside[:-1] & inside[1:]])
-        held += len(words)
-        if held > CHUNK_WORDS:
+        more = grams(part)
+        words.append(more[0])
+        phrases.append(more[1] >> np.uint64(32))
+        held += len(more[0]) + len(more[1])
+        if held > 2 * CHUNK_WORDS:
             yield chunk()
-            keys, held = [], 0
+            words, phrases, held = [], [], 0
     if held:
         yield chunk()
 
 
+def _words_and_pairs(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    *_, words, begins = _words(part)
+    return words, _next(words[:-1], words[1:])[~begins[1:]]
+
+
+def _triples(part: pa.RecordBatch, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Triples of common pairs."""
+    *_, words, begins = _words(part)
+    pairs = _next(words[:-1], words[1:])
+    inside = ~begins[1:] & _common(pairs, marks)
+    return words[:0], _next(pairs[:-1], words[2:])[inside[:-1] & inside[1:]]
+
+
+def _promising(part: pa.RecordBatch, marks: np.ndarray, fewest: np.ndarray, most: np.ndarray,
+               score: int) -> tuple[np.ndarray, np.ndarray]:
+    """Words, pairs and triples in common phrases that may reach a score, or that have such a phrase inside."""
+    *_, words, begins = _words(part)
+    bound = lambda table, keys: np.exp2(table[_place(keys, BOUNDS)] / np.float32(STEPS))
+    either = lambda found: found[:-1] | found[1:]
+    least = bound(fewest, words)
+    grams, common, times, good = [words], [], [], []
+    for size in range(2, LONGEST + 1):
+        first, last = least[:1 - size], least[size - 1:]
+        if size == 2:
+            grams.append(_next(words[:-1], words[1:]))
+            common.append(~begins[1:] & _common(grams[-1], marks))
+            times.append(bound(most, grams[-1]))
+            apart = first + last
+        else:
+            common.append(common[-1][:-1] & common[-1][1:])
+            times.append(np.minimum(times[-1][:-1], times[-1][1:]))
+            if size < LONGEST:
+                grams.append(_next(grams[-1][:-1], words[size - 1:]))
+                common[-1] &= _common(grams[-1], marks)
+                times[-1] = np.minimum(times[-1], bound(most, grams[-1]))
+            # The part beside the first or last word occurs as often as the phrase, at least.
+            apart = np.maximum(first, last) + times[-1]
+        # A little more than the highest score, for rounding.
+        good.append(common[-1] & (2_001_000 * times[-1] >= score * apart))
+        if size > 2:
+            good[-1] |= common[-1] & either(good[-2])
+    for found, longer in zip(good[-2::-1], good[:0:-1]):
+        found[:-1] |= longer
+        found[1:] |= longer
+    inside = np.zeros(len(words), bool)
+    inside[:-1] |= good[0]
+    inside[1:] |= good[0]
+    return words[inside], np.concatenate([gram[found] for gram, found in zip(grams[1:], good)])
+
+
 def _stretch(rows: pa.Table, least: int, bits: int) -> pa.Table:
-    """The stretch of the filter that one bucket fills."""
+    """The stretches of the filter and of both kinds of bounds that one bucket fills."""
     rows = rows.to_pylist()
-    keys = np.concatenate([np.cumsum(unpack(row["keys"], row["size"], np.uint32), dtype=np.uint64) for row in rows])
-    key, place = np.unique(keys, return_inverse=True)
-    place = _place(key[np.bincount(place, np.concatenate([unpack(row["counts"], row["size"]) for row in rows])) >= least]
-                   << np.uint64(32), bits)
-    if not len(place):
-        return pa.table({"first": pa.array([], pa.int64()), "bytes": pa.array([], pa.binary())})
-    first = int(place[0]) // 8
-    marks = np.zeros((int(place[-1]) // 8 + 1 - first) * 8, bool)
-    marks[place - 8 * first] = True
-    return pa.table({"first": [first], "bytes": pa.array([np.packbits(marks).tobytes()], pa.binary())})
-
-
-def _filter(texts: DataFrame, least: int) -> np.ndarray:
-    """One bit for each phrase of up to three words that occurs ``least`` times.
-
-    Others may share a bit, which costs time but changes no result.
+    found = []
+
+    def add(table: str, place: np.ndarray, values: np.ndarray) -> None:
+        if len(place):
+            found.append({"table": table, "first": int(place[0]), "bytes": values.astype(np.uint8).tobytes()})
+
+    places = []
+    for whole in (True, False):
+        part = [row for row in rows if row["whole"] == whole]
+        if not part:
+            continue
+        key, place = np.unique(np.concatenate(
+            [unpack_hashes(row["keys"], row["size"]) if whole else
+             np.cumsum(unpack(row["keys"], row["size"], np.uint32), dtype=np.uint64) << np.uint64(32) for row in part]), return_inverse=True)
+        count = np.bincount(place, np.concatenate([unpack(row["counts"], row["size"]) for row in part]))
+        key, count = key[count >= least], count[count >= least]
+        places.append(_place(key, bits))
+        place = _place(key, BOUNDS)
+        if len(place):
+            values = np.full(place[-1] + 1 - place[0], 255 if whole else 0)
+            steps = STEPS * np.log2(count)
+            (np.minimum if whole else np.maximum).at(values, place - place[0], (np.floor(steps) if whole else np.ceil(steps)).astype(int))
+            add("fewest" if whole else "most", place, values)
+    place = np.unique(np.concatenate(places))
+    if len(place):
+        first = place[0] // 8
+        marks = np.zeros((place[-1] // 8 + 1 - first) * 8, bool)
+        marks[place - 8 * first] = True
+        add("marks", place // 8, np.packbits(marks))
+    return pa.Table.from_pylist(found, pa.schema([("table", pa.string()), ("first", pa.int64()), ("bytes", pa.binary())]))
+
+
+class _Common:
+    """What is known of the common phrases of up to three words, in a fixed size.
+
+    ``marks`` has one bit for each. Others may share a bit, which costs time but changes no result. ``fewest`` and ``most``
+    bound the number of each common word from below, and that of each common phrase from above.
     """
-    buckets = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
-    bits, known = FILTER_BITS, None
-    marks = np.zeros(bits // 8 + 1, np.uint8)
-    for _ in range(2):
-        found = texts.mapInArrow(lambda batches: _send(batches, buckets, known and known.value),
-                                 "bucket int, size int, keys binary, counts binary") \
-            .groupBy("bucket").applyInArrow(lambda rows: _stretch(rows, least, bits), "first long, bytes binary")
-        for first, data in found.collect():  # at most FILTER_BITS in all
-            marks[first:first + len(data)] |= np.frombuffer(data, np.uint8)
-        known = texts.sparkSession.sparkContext.broadcast(marks)
-    return marks
+
+    def __init__(self, texts: DataFrame, least: int) -> None:
+        self.buckets = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
+        self.marks = np.zeros(FILTER_BITS // 8 + 1, np.uint8)
+        self.fewest, self.most = np.full(BOUNDS, 255, np.uint8), np.zeros(BOUNDS, np.uint8)
+        self._find(texts, _words_and_pairs, least)
+        known = texts.sparkSession.sparkContext.broadcast(self.marks)
+        self._find(texts, lambda part: _triples(part, known.value), least)
+
+    def _find(self, texts: DataFrame, grams: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]], least: int) -> None:
+        buckets, bits = self.buckets, FILTER_BITS
+        found = texts.mapInArrow(lambda batches: _send(batches, buckets, grams),
+                                 "bucket int, whole boolean, size int, keys binary, counts binary") \
+            .groupBy("bucket").applyInArrow(lambda rows: _stretch(rows, least, bits), "table string, first long, bytes binary")
+        for table, first, data in found.collect():  # at most the size of the three tables, and one shared place a bucket
+            part = getattr(self, table)[first:first + len(data)]
+            {"marks": np.bitwise_or, "fewest": np.minimum, "most": np.maximum}[table](part, np.frombuffer(data, np.uint8), out=part)
+
+    def promising(self, texts: DataFrame, score: int) -> np.ndarray:
+        """The filter without phrases that neither can reach a score nor matter to one that can."""
+        chosen = copy(self)
+        chosen.marks, chosen.fewest, chosen.most = np.zeros_like(self.marks), self.fewest.copy(), self.most.copy()
+        known = texts.sparkSession.sparkContext.broadcast((self.marks, self.fewest, self.most))
+        chosen._find(texts, lambda part: _promising(part, *known.value, score), 1)
+        return chosen.marks
 
 
 def _cut_paths(words: np.ndarray, begins: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First word of each path, the one after its last, and how many of its last words the next path repeats."""
     pairs = _next(words[:-1], words[1:])
-    begins = begins.copy()
-    begins[1:] |= ~_common(pairs, marks)
+    begins, known = begins.copy(), _common(words, marks)
+    begins[1:] |= ~(_common(pairs, marks) & known[:-1] & known[1:])  # else some of their words would not always be counted
     turns = np.zeros(len(words), bool)  # middle words of rare triples end one path and begin another
     turns[1:-1] = ~begins[1:-1] & ~begins[2:] & ~_common(_next(pairs[:-1], words[2:]), marks)
     first = np.flatnonzero(begins | turns)
     shared = np.append(turns[first[1:]], False).astype(np.int64)
     stop = np.append(first[1:], len(words)) + shared
-    kept = (stop - first > 1) | _common(words[first], marks)
+    kept = (stop - first > 1) | known[first]
     first, stop, shared = first[kept], stop[kept], shared[kept]
     # Long paths are cut so that each edge is in one part.
     parts = np.maximum(1, -(-(stop - first - LONGEST + 1) // PATH_WORDS))
@@ -201,13 +296,22 @@ def _paths(batches: Iterator[pa.RecordBatch], marks: np.ndarray) -> Iterator[pa.
         yield chunk()
 
 
+def _texts(docs: DataFrame, text_column: str, lang_column: str) -> DataFrame:
+    return docs.select(F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"),
+                       F.coalesce(F.col(lang_column).cast("string"), F.lit("und")).alias("lang"))
+
+
 def phrase_counts(docs: DataFrame, text_column: str = "text", lang_column: str = "lang",
                   least: int = LEAST) -> tuple[DataFrame, DataFrame]:
     """Occurrences ``times`` of all phrases (``lang``, ``phrase``) of up to four words (``size``) that occur ``least``
     times, and the number ``n`` of words per ``lang``."""
-    texts = docs.select(F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"),
-                        F.coalesce(F.col(lang_column).cast("string"), F.lit("und")).alias("lang"))
-    marks = docs.sparkSession.sparkContext.broadcast(_filter(texts, least))
+    texts = _texts(docs, text_column, lang_column)
+    return _counts(texts, _Common(texts, least).marks, least)
+
+
+def _counts(texts: DataFrame, wanted: np.ndarray, least: int) -> tuple[DataFrame, DataFrame]:
+    """``phrase_counts`` of the phrases in a filter."""
+    marks = texts.sparkSession.sparkContext.broadcast(wanted)
     paths = saved(texts.mapInArrow(lambda batches: _paths(batches, marks.value), "lang string, path string, shared long, times long")
                   .groupBy("lang", "path", "shared").agg(F.sum("times").alias("times")))
     split = paths.where("path is not null").select("lang", F.split("path", " ").alias("words"), "shared", "times")
@@ -245,7 +349,22 @@ def collocations(docs: DataFrame, text_column: str = "text", lang_column: str =
     are left out. Returns ``lang``, ``rank``, ``phrase``, ``a``, ``l``, ``r``, ``n`` (words of the language) and ``score``.
     Null texts are empty, and a null language is ``und``. Other columns are ignored; repeated rows count each time.
     """
-    counts, sizes = phrase_counts(docs, text_column, lang_column, least)
+    texts = _texts(docs, text_column, lang_column)
+    common = _Common(texts, least)
+    done = []
+    for score in SCORES if np.count_nonzero(common.most) >= top else ():
+        best = saved(_best(*_counts(texts, common.promising(texts, score), least), top))
+        full = [row.lang for row in best.where(F.col("score") >= score).groupBy("lang").count().where(F.col("count") >= top).collect()]
+        if full:
+            done.append(best.where(F.col("lang").isin(full)))
+            texts = texts.where(~F.col("lang").isin(full))
+            if texts.isEmpty():
+                return reduce(DataFrame.unionByName, done)
+    return reduce(DataFrame.unionByName, [*done, _best(*_counts(texts, common.marks, least), top)])
+
+
+def _best(counts: DataFrame, sizes: DataFrame, top: int) -> DataFrame:
+    """The best phrases of each language among those counted."""
     exact = lambda name: F.col(name).cast("decimal(38,0)")
     phrases = counts.where("size > 1").withColumnRenamed("times", "a")
     cuts = phrases.select("*", F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("k")).select(
@@ -263,7 +382,7 @@ def collocations(docs: DataFrame, text_column: str = "text", lang_column: str =
         .select("lang", "phrase", *(F.col(name).cast("long") for name in ("a", "l", "r", "score")))
     # The best of each share of a language first, so that no task sorts a whole language.
     order = F.desc("score"), F.desc("a"), F.asc("phrase")
-    share = F.pmod(F.xxhash64("phrase"), F.lit(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    share = F.pmod(F.xxhash64("phrase"), F.lit(int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
     best = left.withColumn("rank", F.row_number().over(Window.partitionBy("lang", share).orderBy(*order))).where(F.col("rank") <= top)
     best = best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("long")) \
         .where(F.col("rank") <= top)

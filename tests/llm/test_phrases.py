@@ -67,3 +67,23 @@ def test_long_paths_ties_and_a_full_filter(spark, monkeypatch, bits):
         for _ in range(size))) for size in (0, 1, 2, 3, 4, 5, 59, 60, 61, 62, 63, 64, 65, 66, 120, 123, 124, 500, 900) for _ in range(4)]
     rows += [("en", None), (None, None), ("en", "one two three " * 400)]
     assert check(spark.createDataFrame(rows, "lang string, text string"), least=5)
+
+
+def test_chance_pairs_are_not_sent(spark, monkeypatch):
+    """Made-up texts: 1,600 common pairs that meet by chance, and phrases that fill the list of one language of three."""
+    sent = []
+
+    def saved(rows):
+        rows = phrases_saved(rows)
+        if "path" in rows.columns:
+            sent.append(rows.count())
+        return rows
+
+    phrases_saved = phrases.saved
+    monkeypatch.setattr(phrases, "saved", saved)
+    rng = random.Random(3)
+    words = [f"w{k}" if rng.random() < .97 else f"new{k % 30} york{k % 30} city{k % 5}" for k in rng.choices(range(40), k=100_000)]
+    rows = [("en", " ".join(words[k:k + 50])) for k in range(0, len(words), 50)]
+    rows += [("de", "eins zwei drei vier"), ("de", "zwei eins, drei"), (None, "a b")] * 40
+    assert len(check(spark.createDataFrame(rows, "lang string, text string"), top=25)) > 25
+    assert sum(sent) < 1000
